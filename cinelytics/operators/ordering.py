@@ -87,3 +87,32 @@ def smallest_k(df: DataFrame, k: int, hash_col: str, tie_cols: list[str], hash_b
 def first_n_by(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows in ``order``: a bounded top-k, planned as TakeOrderedAndProject."""
     return df.orderBy(*order).limit(n)
+
+
+def hash_order_positions(df: DataFrame, segment_cols: list[str], hash_col: str, tie_col: str,
+                         out_col: str = "pos", hash_bits: int = 32, coarse_bits: int = 16) -> DataFrame:
+    """Adds ``out_col``: the 0-based position of each row within its segment when rows are
+    ordered by ``(hash_col, tie_col)``.
+
+    ``hash_col`` is a uniform hash below ``2**hash_bits``; rows are grouped by its top
+    ``coarse_bits`` bits, per-bucket counts give each bucket's first position, and rows
+    are numbered only within their bucket.
+    """
+    seg = [F.col(c) for c in segment_cols]
+    with_blk = df.withColumn("_blk", F.shiftright(F.col(hash_col), hash_bits - coarse_bits))
+    counts = with_blk.groupBy(*segment_cols, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
+    starts = counts.select(
+        *segment_cols, "_blk",
+        F.coalesce(
+            F.sum("_cnt").over(Window.partitionBy(*seg).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_start"),
+    )
+    within = with_blk.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*seg, F.col("_blk")).orderBy(F.col(hash_col), F.col(tie_col))) - 1
+    )
+    return (
+        within.join(starts, [*segment_cols, "_blk"])
+        .withColumn(out_col, (F.col("_start") + F.col("_r")).cast("long"))
+        .drop("_blk", "_start", "_r")
+    )
