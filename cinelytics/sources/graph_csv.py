@@ -25,11 +25,16 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Writing: an empty text is written as a quoted empty field, so it stays apart from null.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Reading: a quoted empty field first becomes this marker (an unquoted one becomes null),
+# and the marker is then turned back into empty text.
+EMPTY_MARKER = "\u0001"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
 
 
 def graph_records(nodes: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
@@ -48,13 +53,18 @@ def graph_records(nodes: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
 def write_graph_csv(nodes: DataFrame, edges: DataFrame, folder: str) -> None:
     """Writes the five files under ``folder``; fails if any of them already exists."""
     for name, df in graph_records(nodes, edges).items():
-        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+        df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(f"{folder}/{name}")
 
 
 def read_graph_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Reads the five files back with explicit types; quoted values may span lines."""
-    return {
-        name: spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-        .option("mode", "FAILFAST").csv(f"{folder}/{name}")
-        for name, schema in GRAPH_FILES.items()
-    }
+    out = {}
+    for name, schema in GRAPH_FILES.items():
+        df = (spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", "true")
+              .option("mode", "FAILFAST").csv(f"{folder}/{name}"))
+        out[name] = df.select(*[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ])
+    return out
