@@ -37,7 +37,7 @@ def stream_source_path(path: str) -> str:
 
 def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Line deliveries of ``path`` (a Parquet file or a landing folder) as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(path))
@@ -154,19 +154,25 @@ def hourly_activity_from_batches(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _run(writer, max_batches: int | None, timeout_seconds: float = 3600.0) -> None:
+def _run(writer, max_batches: int | None, timeout_seconds: float = 600.0) -> None:
     """Runs until the available input is processed, or stops once batch ``max_batches - 1``
-    has completed (a stop in the middle of a stream, to be resumed later)."""
+    has completed (a stop in the middle of a stream, to be resumed later). A stop is also
+    made when the source reports no more data."""
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return
     query = writer.trigger(processingTime="0 seconds").start()
     deadline = time.time() + timeout_seconds
+    idle = 0
     try:
         while query.isActive and time.time() < deadline:
             progress = query.lastProgress
-            if progress is not None and progress["batchId"] + 1 >= max_batches:
+            if progress is not None and progress["numInputRows"] > 0 and progress["batchId"] + 1 >= max_batches:
+                break
+            status = query.status
+            idle = idle + 1 if not status["isDataAvailable"] and not status["isTriggerActive"] else 0
+            if idle >= 10:
                 break
             query.awaitTermination(0.2)
     finally:
