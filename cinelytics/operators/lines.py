@@ -18,13 +18,18 @@ LINE_KEY = ["doc_id", "line_no"]
 def current_lines(deliveries: DataFrame) -> DataFrame:
     """One row per (doc_id, line_no): the latest delivery (doc_id, line_no, source, line, fetched_at).
 
-    One shuffle on the line key; the key is unique per line, so even an article that
-    holds a tenth of all rows spreads over every task.
+    One shuffle on the line key and one sort: the key is unique per line, so even an
+    article that holds a tenth of all rows spreads over every task. Re-deliveries are
+    rare, so a map-side partial aggregate would sort every row for little gain; a
+    window keeps the first row per key after the single reduce-side sort.
     """
-    latest = deliveries.groupBy(*LINE_KEY).agg(
-        F.max(F.struct("fetched_at", "source", "line")).alias("_r")
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("fetched_at").desc())
+    return (
+        deliveries.select(*LINE_KEY, "source", "line", "fetched_at")
+        .withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == 1)
+        .drop("_r")
     )
-    return latest.select(*LINE_KEY, "_r.source", "_r.line", "_r.fetched_at")
 
 
 def delivery_audit(deliveries: DataFrame) -> DataFrame:

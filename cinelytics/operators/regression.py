@@ -45,31 +45,37 @@ class Moments:
         return float(w @ self.gram_times(w) - 2.0 * w @ self.b + self.yy)
 
 
+def _term(i: Column, j: Column, v: Column) -> Column:
+    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), v.cast("double").alias("v"))
+
+
 def sparse_moments(df: DataFrame, indices: str, values: str, label: str, dim: int) -> Moments:
-    """Moments of rows holding sparse features ``(indices, values)`` and a label.
+    """Moments of rows holding sparse features ``(indices, values)`` and a label, in one pass.
 
-    Every row emits its pairs of non-zero entries; partial aggregation combines them
-    map-side, so only one row per distinct (i, j) pair is shuffled.
+    Every row emits its pairs of non-zero entries (i, j, xi·xj), its (i, −1, xi·y) terms, and
+    (−1, −1, y²) and (−2, −2, 1). One aggregation sums them, combining map-side, so only one
+    row per distinct (i, j) is shuffled and parameter-sized results reach the driver.
     """
-    entries = df.select(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")).alias("_e"),
-                        F.col(label).cast("double").alias("_y"))
-    n = entries.count()
+    e = F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))
+    y = F.col(label).cast("double")
+    pairs = F.flatten(F.transform(e, lambda a: F.transform(e, lambda c: _term(a["i"], c["i"], a["v"] * c["v"]))))
+    xy = F.transform(e, lambda a: _term(a["i"], F.lit(-1), a["v"] * y))
+    extra = F.array(_term(F.lit(-1), F.lit(-1), y * y), _term(F.lit(-2), F.lit(-2), F.lit(1.0)))
+    sums = (
+        df.select(F.explode(F.concat(pairs, xy, extra)).alias("t"))
+        .groupBy(F.col("t.i").alias("i"), F.col("t.j").alias("j"))
+        .agg(F.sum("t.v").alias("s"))
+    ).toPandas()
+    count = sums.loc[sums["i"] == -2, "s"]
+    n = int(round(count.iloc[0])) if len(count) else 0
     if n == 0:
         return Moments(0, np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(dim), 0.0, dim)
-    pairs = (
-        entries.select(F.explode("_e").alias("a"), "_e")
-        .select("a", F.explode("_e").alias("c"))
-        .groupBy(F.col("a.i").alias("i"), F.col("c.i").alias("j"))
-        .agg(F.sum(F.col("a.v") * F.col("c.v")).alias("s"))
-    ).toPandas()
-    xy = (
-        entries.select(F.explode("_e").alias("a"), "_y")
-        .groupBy(F.col("a.i").alias("i")).agg(F.sum(F.col("a.v") * F.col("_y")).alias("s"))
-    ).toPandas()
-    yy = entries.agg(F.sum(F.col("_y") * F.col("_y"))).first()[0]
+    gram = sums[(sums["i"] >= 0) & (sums["j"] >= 0)]
+    xy_part = sums[(sums["i"] >= 0) & (sums["j"] == -1)]
     b = np.zeros(dim)
-    b[xy["i"].to_numpy()] = xy["s"].to_numpy() / n
-    return Moments(n, pairs["i"].to_numpy(), pairs["j"].to_numpy(), pairs["s"].to_numpy() / n, b, float(yy) / n, dim)
+    b[xy_part["i"].to_numpy()] = xy_part["s"].to_numpy() / n
+    yy = float(sums.loc[sums["i"] == -1, "s"].iloc[0]) / n
+    return Moments(n, gram["i"].to_numpy(), gram["j"].to_numpy(), gram["s"].to_numpy() / n, b, yy, dim)
 
 
 def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
@@ -86,9 +92,13 @@ def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
     for i in range(d):
         for j in range(i, d):
             v = (r[f"g_{i}_{j}"] or 0.0) / max(n, 1)
-            rows.append(i), cols.append(j), vals.append(v)
+            rows.append(i)
+            cols.append(j)
+            vals.append(v)
             if i != j:
-                rows.append(j), cols.append(i), vals.append(v)
+                rows.append(j)
+                cols.append(i)
+                vals.append(v)
     b = np.array([(r[f"b_{i}"] or 0.0) / max(n, 1) for i in range(d)])
     return Moments(n, np.array(rows), np.array(cols), np.array(vals), b, (r["yy"] or 0.0) / max(n, 1), d)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import features, regression
 from cinelytics.plans.records import (CARS_SQL_CTE, CATEGORICAL, HASH_BUCKET_SQL, NUMERIC, car_records_parse,
                                       complete_records, with_split)
-from cinelytics.session import new_work_dir
+from cinelytics.session import materialize, new_work_dir
 
 HP_STEP = 1e-6
 HP_MAX_ITERATIONS = 200
@@ -255,10 +255,11 @@ def mpg_regression_job(spark: SparkSession, root: str) -> DataFrame:
     """Linear one-hot model by decayed descent and a regression tree; test mse and mae of each."""
     cars = _complete_split(spark, root)
     index = features.category_index(cars, CATEGORICAL)
-    encoded = features.one_hot_features(cars, index, CATEGORICAL, NUMERIC, "mpg").join(
+    encoded = materialize(features.one_hot_features(cars, index, CATEGORICAL, NUMERIC, "mpg").join(
         cars.select("line_no", "split"), "line_no"
-    )
-    size = encoded.select("size").first()["size"] if encoded.limit(1).count() else 0
+    ), spark, "mpg-features")
+    first = encoded.select("size").first()
+    size = first["size"] if first else 0
     train = encoded.where(F.col("split") == "train")
     m = regression.sparse_moments(train, "indices", "values", "label", size)
     t0 = time.time()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import corpus, documents, lines
-from cinelytics.session import new_work_dir
+from cinelytics.session import materialize, new_work_dir
 from cinelytics.sources.tables import read_table
 
 CORPUS_A = "wiki"
@@ -86,7 +86,8 @@ def film_article_word_report(spark: SparkSession, root: str) -> DataFrame:
     are written as Parquet under a fresh folder in the shared checkpoint folder.
     """
     cur = current_lines(spark, root).where(F.col("source").isin(CORPUS_A, CORPUS_B))
-    report = corpus.compare_corpora(cur, stopwords(spark, root), CORPUS_A, CORPUS_B)
+    stored = materialize(cur, spark, "word-report-lines")
+    report = corpus.compare_corpora(stored, stopwords(spark, root), CORPUS_A, CORPUS_B)
     out = new_work_dir(spark, "word-report")
     report.joined.write.parquet(f"{out}/joined")
     joined = spark.read.parquet(f"{out}/joined")
@@ -145,7 +146,7 @@ def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_concordance(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of the keyword with fixed-width left and right context."""
-    tokens = documents.positioned_tokens(current_lines(spark, root))
+    tokens = materialize(documents.positioned_tokens(current_lines(spark, root)), spark, "article-tokens")
     return documents.concordance(tokens, CONCORDANCE_KEYWORD, CONCORDANCE_WIDTH)
 
 

@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-before-used folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, spark: SparkSession, purpose: str):
+    """Writes ``df`` once to a fresh folder of the shared checkpoint folder and reads it back.
+
+    Used where a large intermediate table feeds several outputs: it is computed once,
+    and later stages restart from stored data rather than from the full lineage.
+    """
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
