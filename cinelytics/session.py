@@ -66,8 +66,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the session names none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    In local mode, where every executor runs on this machine, an unset folder is replaced
+    by a fresh local one; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="cinelytics-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not spark.sparkContext.getCheckpointDir():
