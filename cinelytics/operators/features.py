@@ -8,8 +8,6 @@ they are broadcast to encode the records.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +57,3 @@ def one_hot_features(records: DataFrame, index: DataFrame, categorical: list[str
         F.transform(entries, lambda e: e["i"]).alias("indices"),
         F.transform(entries, lambda e: e["v"]).alias("values"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

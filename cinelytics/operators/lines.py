@@ -80,9 +80,3 @@ def assemble_documents(current: DataFrame, block_size: int = DEFAULT_BLOCK) -> D
         ).alias("text"),
         F.max("_last").alias("last_fetched_at"),
     )
-
-
-def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
-    """Keeps, per key, the row with the greatest ``order_col`` (ties: any one row)."""
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
