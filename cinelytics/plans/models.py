@@ -254,7 +254,7 @@ def mpg_tree_regression(spark: SparkSession, root: str) -> DataFrame:
 def mpg_regression_job(spark: SparkSession, root: str) -> DataFrame:
     """Linear one-hot model by decayed descent and a regression tree; test mse and mae of each."""
     cars = _complete_split(spark, root)
-    index = features.category_index(cars, CATEGORICAL)
+    index = materialize(features.category_index(cars, CATEGORICAL), spark, "category-index")
     encoded = materialize(features.one_hot_features(cars, index, CATEGORICAL, NUMERIC, "mpg").join(
         cars.select("line_no", "split"), "line_no"
     ), spark, "mpg-features")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.hashing import hash_bucket
 from cinelytics.operators import features
 from cinelytics.operators.ordering import dense_index
-from cinelytics.session import new_work_dir
+from cinelytics.session import materialize, new_work_dir
 from cinelytics.sources.records import parse_cars, parse_staff
 from cinelytics.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
 def car_one_hot_features(spark: SparkSession, root: str) -> DataFrame:
     """Four full one-hot blocks and four numeric columns per complete car record."""
     complete = complete_car_records(spark, root)
-    index = features.category_index(complete, CATEGORICAL)
+    index = materialize(features.category_index(complete, CATEGORICAL), spark, "category-index")
     return features.one_hot_features(complete, index, CATEGORICAL, NUMERIC, "mpg")
 
 

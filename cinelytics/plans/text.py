@@ -75,8 +75,13 @@ def joined_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_word_sample(spark: SparkSession, root: str) -> DataFrame:
-    """A reproducible 5% sample of the words counted in both corpora."""
-    return corpus.hash_sample(joined_word_counts(spark, root), "word", fraction_percent=5, seed=42)
+    """A reproducible 5% sample of the words counted in both corpora.
+
+    The joined counts are written once: the sample needs their count, then the cut
+    hash bucket, then the rows, and each of those reads the stored table.
+    """
+    joined = materialize(joined_word_counts(spark, root), spark, "joined-word-counts")
+    return corpus.hash_sample(joined, "word", fraction_percent=5, seed=42)
 
 
 def film_article_word_report(spark: SparkSession, root: str) -> DataFrame:
