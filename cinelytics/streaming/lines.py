@@ -73,37 +73,71 @@ def current_from_changes(spark: SparkSession, changes_dir: str, before_batch: in
     return latest.select(*KEY, "_r.source", "_r.line", "_r.fetched_at")
 
 
+VERSION_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
+STATE_SCHEMA = T.StructType([
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+
+def _line_versions(key, batches, state):
+    """Per line key: the new current version (+1) and the version it replaces (−1).
+
+    The state holds the key's current version; an older or equal delivery changes nothing.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["fetched_at"].idxmax()]
+    doc_id, line_no = key
+    out = []
+    if state.exists:
+        old_at, old_source, old_line = state.get
+        if not best["fetched_at"] > pd.Timestamp(old_at):
+            return
+        out.append((doc_id, line_no, old_source, old_line, pd.Timestamp(old_at), -1))
+    out.append((doc_id, line_no, best["source"], best["line"], best["fetched_at"], 1))
+    state.update((best["fetched_at"].to_pydatetime(), best["source"], best["line"]))
+    yield pd.DataFrame(out, columns=[f.name for f in VERSION_SCHEMA.fields])
+
+
 def run_line_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                     stopwords: DataFrame | None = None, max_files_per_trigger: int | None = None,
                     max_batches: int | None = None) -> None:
     """Upserts the stream of deliveries into ``target``: newer ``fetched_at`` wins per line.
 
-    With ``stopwords``, also keeps per-source counts of normalised words: each batch
-    writes the word-count change of the lines it revised (+1 for the new version's words,
-    −1 for the replaced version's). Runs until the available input is processed, or
+    The state store keeps the latest delivery per line key; every batch writes the keys
+    it changed. With ``stopwords``, the state also yields the version each revision
+    replaces, and every batch writes the per-source word-count change of its revisions
+    (+1 for the new version's words, −1 for the replaced version's), so the work per
+    batch is proportional to the batch. Runs until the available input is processed, or
     for ``max_batches`` micro-batches; calling it again with the same folders resumes.
     """
     changes_dir, deltas_dir = f"{target}/changes", f"{target}/word_deltas"
+    deliveries = read_deliveries(spark, source, max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(changes_dir, batch_id))
-        if stopwords is None:
-            return
-        new = spark.read.parquet(_batch_dir(changes_dir, batch_id))
-        old = current_from_changes(spark, changes_dir, before_batch=batch_id).join(new.select(*KEY), KEY, "left_semi")
-        changed = new.join(old.select(*KEY, F.col("fetched_at").alias("_old")), KEY, "left").where(
-            F.col("_old").isNull() | (F.col("_old") != F.col("fetched_at"))
-        )
-        revised = old.join(changed.select(*KEY), KEY, "left_semi")
-        plus = corpus.kept_tokens(changed, stopwords).select("source", "word", F.lit(1).alias("d"))
-        minus = corpus.kept_tokens(revised, stopwords).select("source", "word", F.lit(-1).alias("d"))
-        delta = plus.unionByName(minus).groupBy("source", "word").agg(F.sum("d").cast("long").alias("n")).where(
-            F.col("n") != 0
-        )
-        delta.write.mode("overwrite").parquet(_batch_dir(deltas_dir, batch_id))
-
-    stream = _latest_per_key(read_deliveries(spark, source, max_files_per_trigger))
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    if stopwords is None:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(_batch_dir(changes_dir, batch_id))
+
+        stream, mode = _latest_per_key(deliveries), "update"
+    else:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(_batch_dir(f"{target}/versions", batch_id))
+            versions = spark.read.parquet(_batch_dir(f"{target}/versions", batch_id))
+            versions.where(F.col("sign") == 1).drop("sign").write.mode("overwrite").parquet(
+                _batch_dir(changes_dir, batch_id))
+            plus = corpus.kept_tokens(versions.where(F.col("sign") == 1), stopwords).select("source", "word", F.lit(1).alias("d"))
+            minus = corpus.kept_tokens(versions.where(F.col("sign") == -1), stopwords).select("source", "word", F.lit(-1).alias("d"))
+            delta = plus.unionByName(minus).groupBy("source", "word").agg(F.sum("d").cast("long").alias("n")).where(
+                F.col("n") != 0)
+            delta.write.mode("overwrite").parquet(_batch_dir(deltas_dir, batch_id))
+
+        stream = deliveries.groupBy(*KEY).applyInPandasWithState(
+            _line_versions, VERSION_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+        mode = "append"
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     _run(writer, max_batches)
 
 
