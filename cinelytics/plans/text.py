@@ -134,9 +134,15 @@ def document_assembly(spark: SparkSession, root: str) -> DataFrame:
     return lines.assemble_documents(current_lines(spark, root))
 
 
+def stored_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines written once; token positions read them three times (line token counts,
+    block offsets and the final join), and the stored table spares two scans and shuffles."""
+    return materialize(current_lines(spark, root), spark, "current-lines")
+
+
 def document_word_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Ordered word and punctuation tokens of every article, with positions."""
-    return documents.positioned_tokens(current_lines(spark, root))
+    return documents.positioned_tokens(stored_current_lines(spark, root))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +157,7 @@ def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_concordance(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of the keyword with fixed-width left and right context."""
-    tokens = materialize(documents.positioned_tokens(current_lines(spark, root)), spark, "article-tokens")
+    tokens = materialize(documents.positioned_tokens(stored_current_lines(spark, root)), spark, "article-tokens")
     return documents.concordance(tokens, CONCORDANCE_KEYWORD, CONCORDANCE_WIDTH)
 
 
