@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import features, regression
-from cinelytics.plans.records import (CARS_SQL_CTE, CATEGORICAL, HASH_BUCKET_SQL, NUMERIC, car_records_parse,
+from cinelytics.plans.records import (CARS_SQL_CTE, CATEGORICAL, HASH_BUCKET_SQL, NUMERIC, car_records,
                                       complete_records, with_split)
 from cinelytics.session import materialize, new_work_dir
 
@@ -33,7 +33,7 @@ POLY_DEGREES = [1, 2, 3]
 
 def horsepower_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parsed car records with displacement and horsepower, labelled with their split."""
-    cars = with_split(car_records_parse(spark, root))
+    cars = with_split(car_records(spark, root)[0])
     return cars.where(F.col("displacement").isNotNull() & F.col("horsepower").isNotNull())
 
 
@@ -170,7 +170,7 @@ def simple_linear_gd_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _complete_split(spark: SparkSession, root: str) -> DataFrame:
-    return with_split(complete_records(car_records_parse(spark, root)))
+    return with_split(complete_records(car_records(spark, root)[0]))
 
 
 def three_feature_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -30,8 +30,10 @@ def staff_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 
 def staff_records_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Typed (line_no, name, age, salary) staff records."""
-    return staff_records(spark, root)[0]
+    """Typed (line_no, name, age, salary) staff records; rejected lines are written with a reason."""
+    accepted, rejected = staff_records(spark, root)
+    rejected.write.parquet(new_work_dir(spark, "staff-quarantine"))
+    return accepted
 
 
 def staff_salary_sql_job(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +56,10 @@ def car_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def car_records_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Typed car records with nulls for NA."""
-    return car_records(spark, root)[0]
+    """Typed car records with nulls for NA; rejected lines are written with a reason."""
+    accepted, rejected = car_records(spark, root)
+    rejected.write.parquet(new_work_dir(spark, "car-quarantine"))
+    return accepted
 
 
 def complete_records(cars: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def complete_records(cars: DataFrame) -> DataFrame:
 
 def complete_car_records(spark: SparkSession, root: str) -> DataFrame:
     """Car records with both mpg and horsepower present."""
-    return complete_records(car_records_parse(spark, root))
+    return complete_records(car_records(spark, root)[0])
 
 
 def with_split(cars: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def car_sample_20pct(spark: SparkSession, root: str) -> DataFrame:
 
 def car_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Every parsed car record labelled 'test' (bucket < 20) or 'train'."""
-    return with_split(car_records_parse(spark, root)).select("line_no", "split")
+    return with_split(car_records(spark, root)[0]).select("line_no", "split")
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:

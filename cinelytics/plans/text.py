@@ -130,8 +130,8 @@ def line_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """Each article's current text from its latest line revisions."""
-    return lines.assemble_documents(current_lines(spark, root))
+    """Each article's current text from its latest line revisions, written as a documents table."""
+    return materialize(lines.assemble_documents(current_lines(spark, root)), spark, "documents")
 
 
 def stored_current_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators import vectors
+from cinelytics.session import new_work_dir
 from cinelytics.sources.tables import read_table
 
 VECTOR_DIM = 48
@@ -23,8 +24,11 @@ def loaded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_vector_load(spark: SparkSession, root: str) -> DataFrame:
-    """Valid word vectors as double arrays; null or wrong-length vectors are set aside."""
-    return loaded(spark, root)
+    """Valid word vectors as double arrays; rows with a null or wrong-length vector are
+    written to a quarantine table with a reason."""
+    valid, rejected = vectors.load_vectors(raw_vectors(spark, root), VECTOR_DIM)
+    rejected.write.parquet(new_work_dir(spark, "vector-quarantine"))
+    return valid
 
 
 def vector_moments(spark: SparkSession, root: str) -> DataFrame:

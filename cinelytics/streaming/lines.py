@@ -155,6 +155,7 @@ def run_hourly_activity(spark: SparkSession, source: str, target: str, checkpoin
                         allowed_lateness: str | None = None) -> None:
     """Counts distinct deliveries and articles per source and fetch hour as rows stream in.
 
+    Windows are tumbling UTC hours, aligned to the epoch whatever the session time zone.
     Re-deliveries (rows equal in every column) are dropped by a stateful deduplication;
     each batch writes, per (source, hour, doc_id), how many new distinct rows it brought.
     Without ``allowed_lateness`` every late row is accepted (the deduplication state keeps
@@ -163,9 +164,10 @@ def run_hourly_activity(spark: SparkSession, source: str, target: str, checkpoin
     out_dir = f"{target}/activity"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(
-            "source", F.date_trunc("hour", "fetched_at").alias("window_start"), "doc_id"
-        ).agg(F.count(F.lit(1)).alias("n"))
+        hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
+        counted = batch.groupBy("source", hour_start.alias("window_start"), "doc_id").agg(
+            F.count(F.lit(1)).alias("n")
+        )
         counted.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
 
     stream = read_deliveries(spark, source, max_files_per_trigger)
