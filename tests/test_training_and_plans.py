@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cinelytics.operators import convnet, training
 from cinelytics.plans import graph, images, text, vectors
@@ -103,3 +104,17 @@ def test_top_words_limits_per_group_before_the_shuffle_and_prunes_columns(spark,
     scan = [line for line in plan.splitlines() if "article_lines" in line and "ReadSchema" in line]
     assert scan and all("struct<doc_id:bigint,line_no:bigint,source:string,line:string,fetched_at:timestamp>" in s
                         for s in scan)
+
+
+def test_draws_over_a_hot_group_of_copies_match_plain_row_numbers(spark):
+    rows = [(1, 0.5)] * 3000 + [(2, 1.5), (3, 2.5)] + [(4, 3.5)] * 40
+    df = spark.createDataFrame(rows, "sample_id long, x double")
+    ranges = training.copy_ranges(df, "sample_id")
+    assert ranges.count() == 4
+    got = {(r.step, r.draw): r.sample_id for r in training.draws_from_ranges(spark, ranges, len(rows), 5, 100, bucket=64).collect()}
+    numbered = sorted(rows)
+    from cinelytics.functions.hashing import seeded_hash
+    hashes = spark.range(500).select((F.col("id") / 100).cast("int").alias("step"), (F.col("id") % 100).cast("int").alias("draw")) \
+        .withColumn("h", seeded_hash("step", "draw")).collect()
+    assert len(got) == 500
+    assert all(got[(r.step, r.draw)] == numbered[r.h % len(rows)][0] for r in hashes)
