@@ -1,7 +1,7 @@
 """Join helpers.
 
 ``bounded_broadcast`` broadcasts a side only after counting it: a side that is small by
-contract (a stop list, a query vector) is checked, and one that turns out larger is left
+its nature (a stop list, a dictionary) is checked, and one that turns out larger is left
 to the planner, which then picks a shuffled join.
 """
 
