@@ -7,11 +7,13 @@ do. Words of one length advance together.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -261,11 +263,11 @@ def with_pieces(spark: SparkSession, text: Column, model_file: str) -> Column:
 
     U+2581, which stands for a space in pieces, is encoded like a space. Whole texts are encoded, at any length.
     """
-    model = spark.sparkContext.broadcast(PieceModel.load(model_file))
+    model, key = spark.sparkContext.broadcast(PieceModel.load(model_file)), uuid.uuid4().hex
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
+        encoder = _encoder(key, model)
         size = pc.binary_length(texts).fill_null(0).to_numpy().cumsum() // BATCH_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
         ids = [part for a, b in zip(cuts, cuts[1:]) for part in encoder.encode(texts[a:b].to_pylist())]
@@ -286,12 +288,12 @@ def decoded_text(spark: SparkSession, pieces: Column, model_file: str) -> Column
     return decode.asNondeterministic()(pieces)
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
+_ENCODERS: dict[str, PieceEncoder] = {}
 
 
-def _encoder(model) -> PieceEncoder:
+def _encoder(key: str, model: Broadcast) -> PieceEncoder:
     """The worker's encoder for a broadcast model, kept between tasks with the words it knows."""
-    if model._jbroadcast_id not in _ENCODERS:
+    if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[model._jbroadcast_id] = PieceEncoder(model.value)
-    return _ENCODERS[model._jbroadcast_id]
+        _ENCODERS[key] = PieceEncoder(model.value)
+    return _ENCODERS[key]
