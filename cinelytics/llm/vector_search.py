@@ -56,23 +56,25 @@ class Queries:
     def survivors(self, part: slice, vectors: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query of ``part`` and a candidate whose inner product may reach the query's ``floor``."""
         both = self.norm[part, None] + (vectors**2).sum(1)
-        reach = 2 * floor[part] - 1  # a bound that rounding can't pass, as scores are integers
-        coarse, theirs = self.stats[0][part], _segment_stats(vectors, LEVELS[0])
-        distance = (coarse**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * coarse @ theirs.T
-        q, c = np.nonzero(both * (1 + 1e-9) - distance >= reach[:, None])
-        for level, segments in enumerate(LEVELS[1:], 1):
-            distance = ((self.stats[level][part][q] - _segment_stats(vectors, segments)[c])**2).sum(1)
-            keep = both[q, c] * (1 + 1e-9) - distance >= reach[q]
-            q, c = q[keep], c[keep]
+        room = both * (1 + 1e-9) - 2 * floor[part, None] + 1  # scores are integers, so rounding can't hide one
+        alive = np.ones(both.shape, bool)
+        for mine, segments in zip(self.stats, LEVELS):
+            mine, theirs = mine[part], _segment_stats(vectors, segments)
+            alive &= (mine**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * mine @ theirs.T <= room
+            if not alive.any():
+                break
+        q, c = np.nonzero(alive)
         return q + part.start, c
 
 
-def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of rows of integers; those beyond 64 bits are cut off at the ends of the range."""
-    if len(a) and np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] >= 2.0**53:
-        whole = [sum(int(x) * int(y) for x, y in zip(r, s)) for r, s in zip(a, b)]
+def _exact(queries: np.ndarray, vectors: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of integer vectors; those beyond 64 bits are cut off at the ends of the range."""
+    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] >= 2.0**53:
+        whole = [sum(int(x) * int(y) for x, y in zip(queries[i], vectors[j])) for i, j in zip(q, c)]
         return np.array([min(max(w, -(1 << 63)), (1 << 63) - 1) for w in whole], np.int64)
-    return np.einsum("ij,ij->i", a, b).astype(np.int64)
+    if 16 * len(q) > len(queries) * len(vectors):  # cheaper than gathering so many pairs
+        return (queries @ vectors.T)[q, c].astype(np.int64)
+    return np.einsum("ij,ij->i", queries[q], vectors[c]).astype(np.int64)
 
 
 def _best(q: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -114,7 +116,9 @@ def _step(own: Queries, part: slice, ids: np.ndarray, vectors: np.ndarray, floor
     q, c = q[other], c[other]
     if not len(q):
         return kept
-    scores = np.concatenate([_exact(own.vectors[q[i:i + (1 << 18)]], vectors[c[i:i + (1 << 18)]]) for i in range(0, len(q), 1 << 18)])
+    scores = _exact(own.vectors[part], vectors, q - part.start, c)
+    reach = scores >= floor[q]
+    q, c, scores = q[reach], c[reach], scores[reach]
     merged = [np.concatenate(x) for x in zip(kept, (q, ids[c], scores))]
     best = _best(*merged, own.k)
     kept = [x[best] for x in merged]
