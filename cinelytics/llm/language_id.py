@@ -118,8 +118,10 @@ def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Rows without a language or a text are not used. Only ids are ranked; the chosen texts are then fetched.
     """
-    ranked = documents.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_chosen"), F.col(lang_col).alias("_lang")).withColumn(
-        "n", F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_chosen"), "_chosen"))).where(F.col("n") <= sample_rows)
+    rows = documents.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_chosen"), F.col(lang_col).alias("_lang"))
+    share = rows.groupBy("_lang").agg((2.0 * sample_rows / F.count("*")).alias("_share"))  # leaves few rows to rank
+    some = rows.join(share, "_lang").where(F.pmod(F.xxhash64("_chosen"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
+    ranked = some.withColumn("n", F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_chosen"), "_chosen"))).where(F.col("n") <= sample_rows)
     chosen = ranked.select("_chosen").distinct()
     rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen")).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
