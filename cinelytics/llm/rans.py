@@ -17,7 +17,8 @@ LOW = np.uint64(1 << 31)
 BLOCK_SYMBOLS = 1 << 18
 MAX_LANES = 1024
 
-_HEAD = struct.Struct("<QIII")
+#: Values, size of the packed frequency table, different values, blocks, lanes.
+_HEAD = struct.Struct("<QIIII")
 _BLOCK = np.dtype([("symbols", "<u4"), ("words", "<u4"), ("crc32", "<u4")])
 
 
@@ -69,8 +70,15 @@ def encode(values: np.ndarray, block_symbols: int = BLOCK_SYMBOLS) -> bytes:
     """A frame that holds ``values``, unsigned 32-bit integers."""
     values = np.ascontiguousarray(values, "<u4")
     if not len(values):
-        return _HEAD.pack(0, 0, 0, 0)
-    alphabet, symbols, counts = np.unique(values, return_inverse=True, return_counts=True)
+        return _HEAD.pack(0, 0, 0, 0, 0)
+    if values.max() < 1 << 22:
+        counts = np.bincount(values)
+        alphabet = np.flatnonzero(counts)
+        symbol_of = np.zeros(len(counts), np.uint32)
+        symbol_of[alphabet] = np.arange(len(alphabet))
+        symbols, counts = symbol_of[values], counts[alphabet]
+    else:
+        alphabet, symbols, counts = np.unique(values, return_inverse=True, return_counts=True)
     freq = scaled_frequencies(counts)
     start = np.cumsum(freq) - freq
     lanes = int(np.clip(min(len(values), block_symbols) // 256, 1, MAX_LANES))
@@ -81,8 +89,8 @@ def encode(values: np.ndarray, block_symbols: int = BLOCK_SYMBOLS) -> bytes:
         table.append((len(part), len(words), zlib.crc32(values[at:at + block_symbols])))
         states.append(state)
         streams.append(words)
-    return b"".join([_HEAD.pack(len(values), len(alphabet), len(table), lanes), alphabet.astype("<u4").tobytes(),
-                     freq.astype("<u4").tobytes(), np.array(table, _BLOCK).tobytes(),
+    packed = zlib.compress(np.stack([np.diff(alphabet, prepend=0), freq]).astype("<u4").tobytes(), 1)
+    return b"".join([_HEAD.pack(len(values), len(packed), len(alphabet), len(table), lanes), packed, np.array(table, _BLOCK).tobytes(),
                      *(s.astype("<u8").tobytes() for s in states), *(w.tobytes() for w in streams)])
 
 
@@ -91,14 +99,14 @@ def decode(frame: bytes | memoryview, first: int = 0, stop: int | None = None) -
 
     Raises ``ValueError`` if a block's checksum doesn't match.
     """
-    n, kinds, blocks, lanes = _HEAD.unpack_from(frame)
+    n, packed, kinds, blocks, lanes = _HEAD.unpack_from(frame)
     stop = n if stop is None else min(stop, n)
     if first >= stop:
         return np.empty(0, np.uint32)
     at = _HEAD.size
-    alphabet = np.frombuffer(frame, "<u4", kinds, at)
-    freq = np.frombuffer(frame, "<u4", kinds, at + 4 * kinds).astype(np.uint64)
-    at += 8 * kinds
+    gaps, freq = np.frombuffer(zlib.decompress(frame[at:at + packed]), "<u4").reshape(2, kinds)
+    alphabet, freq = np.cumsum(gaps, dtype=np.uint32), freq.astype(np.uint64)
+    at += packed
     table = np.frombuffer(frame, _BLOCK, blocks, at)
     at += _BLOCK.itemsize * blocks
     states = np.frombuffer(frame, "<u8", blocks * lanes, at).reshape(blocks, lanes)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ from cinelytics.llm import rans
 from cinelytics.llm.words import word_blocks
 
 #: Tokens of a record, which ends with the document that reaches this number.
-RECORD_TOKENS = 1 << 22
+RECORD_TOKENS = 1 << 20
 #: Records of a file.
-FILE_RECORDS = 4
+FILE_RECORDS = 16
 #: Different words whose tokens a worker remembers at a time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 END_ID = 1
+#: Bytes of text that are encoded together, but for longer texts.
+BATCH_BYTES = 2 << 20
+
+_BORDER, _PUNCTUATION = b"|", b".,;:!?"
 
 #: Magic, bytes behind the header, part, tokens of the part before this record, documents.
 _HEAD = struct.Struct("<4sQQQQ")
@@ -35,25 +40,48 @@ _MAGIC = b"TOKS"
 class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
-    For tokenizers that never join characters across white space and drop it, such as BPE with word ends.
+    For tokenizers that drop white space, ignore case, and never join letters with the punctuation behind them.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
         self.cached_words = cached_words
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The token ids as little-endian unsigned 32-bit integers."""
-        out = []
-        for words in word_blocks(text, fold=False):
-            if len(self.known) > self.cached_words:
-                self.known.clear()
-            if new := list(set(words).difference(self.known)):
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(out)
+        self.border = self._ids(_BORDER.decode())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of words without the border character, encoded together with the character in between."""
+        if len(self.border) != 1:
+            return [self._ids(w.decode()).tobytes() for w in words]
+        ids = self._ids((b" " + _BORDER + b" ").join([*words, b""]).decode())
+        ends = np.flatnonzero(ids == self.border[0])
+        data = ids.tobytes()
+        return [data[4 * a:4 * b] for a, b in zip([0, *(ends + 1).tolist()], ends.tolist())]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Adds words, after adding the parts before and behind their last letter."""
+        odd = [w for w in words if _BORDER in w or b"<" in w or b"'" in w]
+        stems = {w: w.rstrip(_PUNCTUATION) for w in words.difference(odd)}
+        parts = list({p for w, stem in stems.items() for p in (stem, w[len(stem):])}.difference(self.known, (b"",)))
+        found = dict(zip(parts, self._encode_words(parts))) | {b"": b""}
+        for w, stem in stems.items():
+            tail = w[len(stem):]
+            if stem in self.known:
+                found[stem] = self.known[stem]
+            self.known[w] = found[stem] + (found[tail] if tail in found else self.known[tail])
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in odd)
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > self.cached_words:
+            self.known.clear()
+        # Special tokens are told apart by case, so texts that may hold one keep theirs.
+        words = [[w for block in word_blocks(t, fold=b"<|" not in (t or b"")) for w in block] for t in texts]
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def _record(part: int, before: int, ids: list[int | None], tokens: list[bytes]) -> bytes:
@@ -82,13 +110,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
             return pa.RecordBatch.from_pydict({"record": pa.array([_record(part, before, ids, tokens)], pa.binary())})
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc)
-                tokens.append(tokenizer.encode(text.as_py()) + end)
-                held += len(tokens[-1]) // 4
-                if held >= record_tokens:
-                    yield flush()
-                    ids, tokens, before, held = [], [], before + held, 0
+            size = pc.binary_length(batch.column(1)).fill_null(0).to_numpy().cumsum() // BATCH_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(batch)]
+            for a, b in zip(cuts, cuts[1:]):
+                for doc, found in zip(batch.column(0)[a:b].to_pylist(), tokenizer.encode(batch.column(1)[a:b].to_pylist())):
+                    ids.append(doc)
+                    tokens.append(found + end)
+                    held += len(tokens[-1]) // 4
+                    if held >= record_tokens:
+                        yield flush()
+                        ids, tokens, before, held = [], [], before + held, 0
         if ids:
             yield flush()
 
