@@ -7,12 +7,13 @@ its documents, and a frame of ``cinelytics.llm.rans`` with their tokens.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ RECORD_TOKENS = 1 << 20
 #: Records of a file.
 FILE_RECORDS = 16
 #: Different words whose tokens a worker remembers at a time.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 END_ID = 1
 #: Bytes of text that are encoded together, but for longer texts.
 BATCH_BYTES = 2 << 20
@@ -84,6 +85,17 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+_TOKENIZERS: dict[str, WordTokenizer] = {}
+
+
+def _tokenizer(key: str, definition: Broadcast) -> WordTokenizer:
+    """The worker's tokenizer, kept between tasks with the words it knows."""
+    if key not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[key] = WordTokenizer(definition.value)
+    return _TOKENIZERS[key]
+
+
 def _record(part: int, before: int, ids: list[int | None], tokens: list[bytes]) -> bytes:
     n = len(ids)
     body = b"".join([np.array([i is not None for i in ids], "u1").tobytes(), np.array([i or 0 for i in ids], "<i8").tobytes(),
@@ -101,9 +113,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
+    key = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before, held = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0, 0
+        tokenizer, part, before, held = _tokenizer(key, definition), TaskContext.get().partitionId(), 0, 0
         ids, tokens, end = [], [], np.array([end_id], "<u4").tobytes()
 
         def flush() -> pa.RecordBatch:
