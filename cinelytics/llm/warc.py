@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -57,8 +58,8 @@ def capture_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes a column ``record`` to WARC files of at most ``FILE_RECORDS`` records in the new folder ``path``."""
-    records.select("record").write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    """Writes a column ``record`` to gzipped WARC files of at most ``FILE_RECORDS`` records in the new folder ``path``."""
+    records.select("record").write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def url_key(url: str) -> str:
@@ -70,7 +71,12 @@ def url_key(url: str) -> str:
 
 
 def archive_records(content: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
-    """The offset, header fields (lower-case names) and block of each record of a WARC file."""
+    """The offset, header fields (lower-case names) and block of each record of a WARC file, gzipped or not.
+
+    Offsets count unpacked bytes.
+    """
+    if content[:2] == b"\x1f\x8b":
+        content = gzip.decompress(content)
     view, at = memoryview(content), 0
     while at < len(view):
         end = content.index(b"\r\n\r\n", at)
