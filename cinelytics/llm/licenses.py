@@ -119,7 +119,7 @@ TEXTS = [
 ]
 
 #: Every rule's matches hold one of these; other texts are only counted.
-ANCHORS = (r"(?i)licen[cs]e|apache|bsd|gpl|cc0|cc\W+by|creative\W+commons|no\W+attribution|permission|redistribute|public\W+domain"
+ANCHORS = (r"(?i)licen[cs]e|apache|bsd|cecill|gpl|cc0|cc\W+by|creative\W+commons|no\W+attribution|permission|redistribute|public\W+domain"
            r"|rights\W+reserved|confidential|altered")
 
 

@@ -60,6 +60,8 @@ def _decode_block(n: int, state: np.ndarray, words: np.ndarray, freq: np.ndarray
         out[at:at + lanes] = s
         x = freq[s] * (x >> np.uint64(SCALE_BITS)) + slot - start[s]
         low = np.flatnonzero(x < LOW)
+        if at_word + len(low) > len(words):
+            raise ValueError("a block of a token frame is damaged")
         x[low] = x[low] << np.uint64(32) | words[at_word:at_word + len(low)]
         at_word += len(low)
         state[:len(x)] = x
