@@ -35,7 +35,8 @@ LICENSES = [
     ("bsd-4-clause", "bsd", r"(original bsd|bsd 4 clause|4 clause bsd)( license)?"),
     ("bsl-1.0", "boost", r"boost software license( (version|v))?( 1( 0)?)?"),
     ("busl-1.1", "business", r"business source license( (version|v))?( 1 1)?"),
-    ("cc-by-4.0", "by", r"(cc by|creative commons attribution)( international)?( 4 0)?( international)?( public)?( license)?"),
+    ("cc-by-4.0", "by", r"cc by( 4 0)?( license)?"),
+    ("cc-by-4.0", "attribution", r"creative commons attribution( 4 0)?( international)?( public)?( license)?"),
     ("cc-by-nc-4.0", "nc", r"cc by nc( 4 0)?( license)?"),
     ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution noncommercial( 4 0)?( international)?( license)?"),
     ("cc-by-nc-nd-4.0", "nd", r"cc by nc nd( 4 0)?( license)?"),
@@ -69,7 +70,8 @@ LICENSES = [
     ("lgpl-3.0", "lgpl", r"(gnu )?lgpl ?v?3( 0)?"),
     ("libpng", "libpng", r"libpng license"),
     ("lppl-1.3c", "latex", r"latex project public license( (version|v))?( 1 3c?)?"),
-    ("mit", "mit", r"(mit|expat) license"),
+    ("mit", "mit", r"mit license"),
+    ("mit", "expat", r"expat license"),
     ("mit-0", "mit", r"mit no attribution( license)?"),
     ("mpl-1.1", "mozilla", r"mozilla public license( (version|v))? 1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license( (version|v))?( 2( 0)?)?"),
