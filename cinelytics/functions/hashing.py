@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seeded_hash(*parts: Column | str, seed: int = 42) -> Column:
-    """MD5-based 32-bit hash of ``seed:part1:part2...`` as a bigint in [0, 2**32)."""
+def seeded_hash(*parts: Column | str, seed: int = 42, digits: int = 8) -> Column:
+    """MD5-based hash of ``seed:part1:part2...`` as a bigint in [0, 16**digits), for up to 15 digits."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
     text = F.concat_ws(":", F.lit(str(seed)), *[c.cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, digits), 16, 10).cast("bigint")
 
 
 def hash_bucket(*parts: Column | str, seed: int = 42, buckets: int = 100) -> Column:

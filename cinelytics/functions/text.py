@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Tokens of the word tokeniser: maximal runs of letters, digits or underscore, or
 # maximal runs of other characters that are not white space.
-WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
+WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{IsWhite_Space}]+"
 
 # A token made only of letters, digits or underscore.
 WORD_ONLY_PATTERN = r"^[\p{L}\p{N}_]+$"

@@ -26,7 +26,7 @@ STOP_LIST_LIMIT = 1_000_000
 
 def stop_words(stopwords: DataFrame) -> DataFrame:
     """Distinct normalised stop words: values trimmed of white space and lower-cased."""
-    trimmed = F.regexp_replace(F.col("word"), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col("word"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
     return stopwords.select(fold(trimmed).alias("word")).distinct()
 
 

@@ -22,7 +22,7 @@ MISSING = "NA"
 
 def strip(col: Column) -> Column:
     """Removes white space at both ends."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
 
 
 def _split(df: DataFrame, sep_regex: str) -> DataFrame:

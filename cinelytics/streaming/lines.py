@@ -193,7 +193,7 @@ def hourly_activity_from_batches(spark: SparkSession, target: str) -> DataFrame:
 def _run(writer, max_batches: int | None, timeout_seconds: float = 600.0) -> None:
     """Runs until the available input is processed, or stops once batch ``max_batches - 1``
     has completed (a stop in the middle of a stream, to be resumed later). A stop is also
-    made when the source reports no more data."""
+    made when the source reports no more data. Raises ``TimeoutError`` if neither comes about in time."""
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -202,7 +202,9 @@ def _run(writer, max_batches: int | None, timeout_seconds: float = 600.0) -> Non
     deadline = time.time() + timeout_seconds
     idle = 0
     try:
-        while query.isActive and time.time() < deadline:
+        while query.isActive:
+            if time.time() >= deadline:
+                raise TimeoutError(f"the stream did not complete {max_batches} batches in {timeout_seconds:g} seconds")
             progress = query.lastProgress
             if progress is not None and progress["numInputRows"] > 0 and progress["batchId"] + 1 >= max_batches:
                 break

@@ -115,6 +115,6 @@ def test_draws_over_a_hot_group_of_copies_match_plain_row_numbers(spark):
     numbered = sorted(rows)
     from cinelytics.functions.hashing import seeded_hash
     hashes = spark.range(500).select((F.col("id") / 100).cast("int").alias("step"), (F.col("id") % 100).cast("int").alias("draw")) \
-        .withColumn("h", seeded_hash("step", "draw")).collect()
+        .withColumn("h", seeded_hash("step", "draw", digits=15)).collect()
     assert len(got) == 500
     assert all(got[(r.step, r.draw)] == numbered[r.h % len(rows)][0] for r in hashes)
