@@ -6,6 +6,9 @@ its documents, and a frame of ``cinelytics.llm.rans`` with their tokens.
 
 from __future__ import annotations
 
+import json
+import re
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -31,17 +34,30 @@ END_ID = 1
 #: Bytes of text that are encoded together, but for longer texts.
 BATCH_BYTES = 2 << 20
 
-_BORDER, _PUNCTUATION = b"|", b".,;:!?"
+_BORDER = b"|"
+#: Words that stay one sequence of letters under any Unicode normalisation.
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: ASCII letters and digits are 1; ASCII punctuation is 2, but for the characters of contractions and special tokens.
+_BYTE_KINDS = np.array([1 if chr(b).isalnum() else 2 if chr(b) in string.punctuation and chr(b) not in "'<|" else 0 for b in range(128)] + [0] * 128, np.uint8)
 
 #: Magic, bytes behind the header, part, tokens of the part before this record, documents.
 _HEAD = struct.Struct("<4sQQQQ")
 _MAGIC = b"TOKS"
 
 
+def _split_punctuation(text: bytes) -> bytes:
+    """Puts a space between an ASCII letter or digit and the punctuation behind it, where tokens end anyway."""
+    data = np.frombuffer(text, np.uint8)
+    kinds = _BYTE_KINDS[data]
+    marks = np.flatnonzero(kinds == 2)
+    marks = marks[kinds[np.maximum(marks, 1) - 1] == 1]
+    return np.insert(data, marks, 32).tobytes()
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
-    For tokenizers that drop white space, ignore case, and never join letters with the punctuation behind them.
+    For tokenizers that drop white space, ignore case, and never join letters or digits with the punctuation behind them.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
@@ -49,38 +65,48 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.cached_words = cached_words
         self.border = self._ids(_BORDER.decode())
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
+        #: Which ids end a word, if the tokenizer marks them.
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The token ids of words of letters, encoded together and cut behind the ids that end a word."""
+        ids = self._ids(" ".join(words))
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """The token ids of words without the border character, encoded together with the character in between."""
         if len(self.border) != 1:
-            return [self._ids(w.decode()).tobytes() for w in words]
-        ids = self._ids((b" " + _BORDER + b" ").join([*words, b""]).decode())
+            return [self._ids(w).tobytes() for w in words]
+        ids = self._ids(f" {_BORDER.decode()} ".join([*words, ""]))
         ends = np.flatnonzero(ids == self.border[0])
         data = ids.tobytes()
         return [data[4 * a:4 * b] for a, b in zip([0, *(ends + 1).tolist()], ends.tolist())]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Adds words, after adding the parts before and behind their last letter."""
-        odd = [w for w in words if _BORDER in w or b"<" in w or b"'" in w]
-        stems = {w: w.rstrip(_PUNCTUATION) for w in words.difference(odd)}
-        parts = list({p for w, stem in stems.items() for p in (stem, w[len(stem):])}.difference(self.known, (b"",)))
-        found = dict(zip(parts, self._encode_words(parts))) | {b"": b""}
-        for w, stem in stems.items():
-            tail = w[len(stem):]
-            if stem in self.known:
-                found[stem] = self.known[stem]
-            self.known[w] = found[stem] + (found[tail] if tail in found else self.known[tail])
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in odd)
+        letters, others = [], []
+        for w in b" ".join(words).decode().split(" ") if words else ():
+            if self.ends_word is not None and _LETTERS.fullmatch(w):
+                letters.append(w)
+            elif "|" in w or "<" in w or "'" in w:
+                self.known[w.encode()] = self._ids(w).tobytes()
+            else:
+                others.append(w)
+        self.known.update(zip(map(str.encode, letters), self._encode_letters(letters) if letters else ()))
+        self.known.update(zip(map(str.encode, others), self._encode_words(others)))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.cached_words:
             self.known.clear()
         # Special tokens are told apart by case, so texts that may hold one keep theirs.
-        words = [[w for block in word_blocks(t, fold=b"<|" not in (t or b"")) for w in block] for t in texts]
+        words = [[w for block in word_blocks(_split_punctuation(t or b""), fold=b"<|" not in (t or b"")) for w in block] for t in texts]
         self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
