@@ -22,10 +22,12 @@ SPACE = "▁"
 #: Different words whose pieces a worker remembers at a time.
 CACHED_WORDS = 600_000
 #: Characters of the words that advance together.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 #: Bytes of text that are encoded together, but for longer texts.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
+#: Pieces that are decoded together, but for longer texts.
+BATCH_PIECES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(1 << 40)
@@ -218,10 +220,22 @@ class PieceModel:
             merged = [merged[0]] * ((k - 2 * longest) // fill) + _merge([SPACE] * (k - (k - 2 * longest) // fill * fill), self.runs)[0]
         return np.array([self.run_ids[p] for p in merged], "<i4").tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+
+def _decoded(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.Array:
+    """The texts of lists of piece ids, without the space that encoding puts in front."""
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
+    taken = pieces.take(ids.flatten())
+    _, offsets, data = taken.buffers()  # the bytes of all pieces in a row are the texts in a row
+    borders = np.frombuffer(offsets, np.int32)[ends] if len(taken) else np.zeros(len(ends), np.int32)
+    data = np.frombuffer(data or b"", np.uint8)
+    starts = borders[:-1][np.diff(borders) > 0]
+    spaces = starts[data[starts] == ord(" ")]
+    borders = (borders - np.searchsorted(spaces, borders)).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(borders), pa.py_buffer(np.delete(data, spaces))])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # byte pieces that are not UTF-8
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 def _with_runs(words: list[str]) -> list[str]:
@@ -258,6 +272,24 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def _slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Cuts rows into runs with a total size of about ``most``; a larger row is a run of its own at worst."""
+    cuts = [0, *(np.flatnonzero(np.diff(sizes.cumsum() // most)) + 1).tolist(), len(sizes)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _encode_column(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    size = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    ids = [part for a, b in _slices(size, BATCH_BYTES) for part in encoder.encode(texts[a:b].to_pylist())]
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _decode_column(decoded: list[bytes], ids: pa.ListArray) -> pa.Array:
+    table, size = pa.array(decoded, pa.binary()), pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    return pa.concat_arrays([_decoded(ids[a:b], table) for a, b in _slices(size, BATCH_PIECES)])
+
+
 def with_pieces(spark: SparkSession, text: Column, model_file: str) -> Column:
     """The piece ids of a string column, as an array of integers; null and empty texts have none.
 
@@ -267,27 +299,35 @@ def with_pieces(spark: SparkSession, text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(key, model)
-        size = pc.binary_length(texts).fill_null(0).to_numpy().cumsum() // BATCH_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
-        ids = [part for a, b in zip(cuts, cuts[1:]) for part in encoder.encode(texts[a:b].to_pylist())]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return _encode_column(_encoder(key, model), texts)
 
     return encode.asNondeterministic()(text)
 
 
 def decoded_text(spark: SparkSession, pieces: Column, model_file: str) -> Column:
     """The text of a column of piece ids; an empty text for no ids or null. Byte pieces that are not UTF-8 give U+FFFD."""
-    model = spark.sparkContext.broadcast(PieceModel.load(model_file))
+    decoded = spark.sparkContext.broadcast(PieceModel.load(model_file).decoded)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([model.value.decode(i.as_py() or []) for i in ids], pa.string())
+        return _decode_column(decoded.value, ids)
 
     return decode.asNondeterministic()(pieces)
 
 
+def round_trip(spark: SparkSession, text: Column, model_file: str) -> Column:
+    """``piece_ids`` as of ``with_pieces`` and the ``text`` that they decode to, by one worker in one pass."""
+    model, key = spark.sparkContext.broadcast(PieceModel.load(model_file)), uuid.uuid4().hex
+
+    @F.arrow_udf("piece_ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(key, model)
+        ids = _encode_column(encoder, texts)
+        return pa.StructArray.from_arrays([ids, _decode_column(encoder.model.decoded, ids)], ["piece_ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 

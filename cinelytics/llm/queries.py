@@ -102,10 +102,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    rows = _table(spark, root, "documents").select("doc_id", "text", pieces.with_pieces(spark, F.col("text"), model).alias("piece_ids"))
+    rows = _table(spark, root, "documents").select("doc_id", "text", pieces.round_trip(spark, F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("found"))
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.SPACE), F.lit(" "))
-    return rows.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), (pieces.decoded_text(spark, F.col("piece_ids"), model) == text).alias("round_trip"))
+    return rows.select("doc_id", "found.piece_ids", F.size("found.piece_ids").cast("long").alias("n_pieces"), (F.col("found.text") == text).alias("round_trip"))
 
 
 def page_captures(spark: SparkSession, root: str) -> DataFrame:
