@@ -124,11 +124,11 @@ def anchor_relations(edges: DataFrame, anchor: str) -> DataFrame:
     return co.unionByName(di).distinct()
 
 
-def separation_degrees(spark: SparkSession, edges: DataFrame, anchor: str, work_dir: str,
+def separation_degrees(spark: SparkSession, actors: DataFrame, edges: DataFrame, anchor: str, work_dir: str,
                        max_rounds: int | None = None) -> DataFrame:
     """(name, degree): fewest shared-film hops from the anchor actor to every reachable actor.
 
-    Breadth-first search over the actor-film bipartite graph. Each round joins the
+    The anchor has degree 0 if it is one of ``actors`` (by name), with or without credits. Breadth-first search over the actor-film bipartite graph. Each round joins the
     frontier to its not-yet-visited films and those films to their not-yet-reached
     actors; visited films and reached actors are written to ``work_dir`` every round,
     so each round starts from stored tables instead of a growing lineage.
@@ -144,7 +144,7 @@ def separation_degrees(spark: SparkSession, edges: DataFrame, anchor: str, work_
 
     reached_path = f"{work_dir}/reached"
     films_path = f"{work_dir}/films"
-    start = acting.where(F.col("name") == anchor).select("name").distinct().select("name", F.lit(0).alias("degree"))
+    start = actors.where(F.col("name") == anchor).select("name").distinct().select("name", F.lit(0).alias("degree"))
     start.write.parquet(f"{reached_path}/round=0")
     spark.createDataFrame([], "title string, ykey int").write.parquet(f"{films_path}/round=0")
     degree = 0

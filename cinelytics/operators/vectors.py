@@ -19,9 +19,9 @@ def mean(arr: Column) -> Column:
     return F.try_divide(_sum(arr), F.size(arr).cast("double"))
 
 
-def variance_pop(arr: Column) -> Column:
-    """Mean squared deviation from the mean (population form), in two passes."""
-    m = mean(arr)
+def variance_pop(arr: Column, m: Column) -> Column:
+    """Mean squared deviation from the mean ``m`` (population form). ``m`` is a column of its own, as an
+    expression would be computed again for every value."""
     return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m)), F.size(arr).cast("double"))
 
 
@@ -48,8 +48,8 @@ def load_vectors(raw: DataFrame, dim: int) -> tuple[DataFrame, DataFrame]:
 
 
 def moments(vectors: DataFrame) -> DataFrame:
-    v = F.col("vector")
-    return vectors.select("vec_id", mean(v).alias("mean"), variance_pop(v).alias("variance")).withColumn(
+    means = vectors.select("vec_id", "vector", mean(F.col("vector")).alias("mean"))
+    return means.select("vec_id", "mean", variance_pop(F.col("vector"), F.col("mean")).alias("variance")).withColumn(
         "std", F.sqrt("variance")
     )
 
@@ -77,7 +77,7 @@ def pair_stats(raw: DataFrame) -> DataFrame:
     )
     return staged.select(
         "id_a", "id_b",
-        F.sqrt(variance_pop(F.col("a"))).alias("std_a"), F.sqrt(variance_pop(F.col("b"))).alias("std_b"),
+        F.sqrt(variance_pop(F.col("a"), F.col("_ma"))).alias("std_a"), F.sqrt(variance_pop(F.col("b"), F.col("_mb"))).alias("std_b"),
         "norm_a", "norm_b",
         F.when(same_len & (F.col("norm_a") > 0) & (F.col("norm_b") > 0), cos).alias("cosine"),
         F.when(same_len, cov).alias("covariance"),

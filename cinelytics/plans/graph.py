@@ -122,8 +122,8 @@ def anchor_node_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_separation_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Fewest shared-film hops from the anchor actor to every reachable actor."""
-    _, built = _graph(spark, root)
-    return graph.separation_degrees(spark, built.edges, ANCHOR_ACTOR, new_work_dir(spark, "separation"))
+    nodes, built = _graph(spark, root)
+    return graph.separation_degrees(spark, graph.nodes_of(nodes, "Actor"), built.edges, ANCHOR_ACTOR, new_work_dir(spark, "separation"))
 
 
 # ---------------------------------------------------------------------------------
@@ -196,7 +196,7 @@ film_cast AS (SELECT DISTINCT person, title, coalesce(year, -1) AS y FROM acting
 nb AS (SELECT DISTINCT a.person AS src, b.person AS dst FROM film_cast a JOIN film_cast b USING (title, y)
        WHERE a.person <> b.person),
 bfs(name, degree) AS (
-  SELECT DISTINCT person, 0 FROM film_cast WHERE person = '{ANCHOR_ACTOR}'
+  SELECT name, 0 FROM actors WHERE name = '{ANCHOR_ACTOR}'
   UNION
   SELECT nb.dst, bfs.degree + 1 FROM bfs JOIN nb ON nb.src = bfs.name WHERE bfs.degree < 12
 )

@@ -76,9 +76,15 @@ def test_separation_degrees_by_breadth_first_search(spark):
         ("ACTS_IN", "K", "f4", 4, None), ("ACTS_IN", "C", "f4", 4, None), ("ACTS_IN", "Z", "f9", 9, None),
         ("ACTS_IN", "Y", "f3", 3, None),
     ], "type string, person string, title string, year int, role string")
-    got = {r.name: r.degree for r in graph.separation_degrees(
-        spark, edges, "K", os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bfs")).collect()}
-    assert got == {"K": 0, "A": 1, "C": 1, "B": 2}
+    actors = spark.createDataFrame([(n,) for n in "KABCZYN"], "name string")
+
+    def degrees(anchor):
+        folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bfs")
+        return {r.name: r.degree for r in graph.separation_degrees(spark, actors, edges, anchor, folder).collect()}
+
+    assert degrees("K") == {"K": 0, "A": 1, "C": 1, "B": 2}
+    assert degrees("N") == {"N": 0}  # an actor without credits
+    assert degrees("nobody") == {}
 
 
 def test_staff_lines_typed_and_rejected_with_reasons(spark):

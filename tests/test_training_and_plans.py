@@ -74,10 +74,19 @@ def test_network_scores_do_not_depend_on_partitioning(spark, sf01):
     prepared = images.digit_table_prepare(spark, sf01)
     a = {r.image_id: r.probabilities for r in _scored(prepared.coalesce(1), params, arch, "scores").collect()}
     b = {r.image_id: r.probabilities for r in _scored(prepared.repartition(7), params, arch, "scores").collect()}
-    assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], atol=1e-6) for k in a)
+    assert a.keys() == b.keys() and all(a[k] == b[k] for k in a)
     assert all(abs(sum(v) - 1.0) < 1e-9 for v in a.values())
 
 
+def test_equal_images_have_equal_embeddings_in_any_batch():
+    arch = convnet.architecture(2, 2)
+    params = convnet.init_params(arch, 1)
+    images_ = np.random.RandomState(0).rand(100, 784)
+    images_[7] = images_[93]
+    whole = convnet.hidden(params, arch, images_)
+    assert (whole[7] == whole[93]).all() and (convnet.hidden(params, arch, images_[90:95])[3] == whole[7]).all()
+
+
 def test_softmax_accuracy_laws(spark, sf01, sf1):
     flower = images.flower_softmax_job(spark, sf01).first()
     assert flower.n >= 100 and flower.accuracy >= 0.8 and flower.cross_entropy < np.log(3)
