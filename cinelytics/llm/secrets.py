@@ -27,13 +27,25 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: A private key from its BEGIN line through its END line. Without an END line before the next BEGIN, it goes on through
+#: header lines and runs of 20 or more Base64 characters, and then one shorter line and a checksum. Line ends may be
+#: written as \\n. Possessive repeats keep the search linear and off the stack.
+_GLUE = r"(?:\\++[nrt]|[\s\"'`,;+>#*/|])"
+_HEADER = r"(?:Proc-Type: [0-9A-Z,]++|DEK-Info: [0-9A-Z-]++,[0-9A-Fa-f]++|[A-Z][A-Za-z-]*+: [^\n\\]*+)"
+_LINE_END = r"[\x20\t\r\"'`,;+]*+(?:\n|\\++[nr]|\z)"
+PRIVATE_KEY = (
+    r"-{4,}+ ?BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)? ?-{4,}+"
+    r"(?:(?:[^-]++|-{1,3}+(?!-)|-{4,}+(?! ?(?:BEGIN|END) ))*+-{4,}+ ?END [A-Z0-9 ]*+-*+"
+    rf"|(?:{_GLUE}*+{_HEADER})*+(?:{_GLUE}++[A-Za-z0-9+/=]{{20,}}+)++(?:{_LINE_END}{_GLUE}*+[A-Za-z0-9+/=]++(?={_LINE_END}))?+(?:{_GLUE}++=[A-Za-z0-9+/]{{4}})?+"
+    rf"|{_LINE_END}{_GLUE}*+[A-Za-z0-9+/=]++(?={_LINE_END}))?+")
+
 #: In the order in which findings with the same start are listed.
 RULES = (
     Rule("assign", 1, r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
          r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
     Rule("access", 1, "AKIA", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", 1, r"[0-9a-f]{16}", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", 1, "PRIVATE KEY", r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"),
+    Rule("private_key", 2, "PRIVATE KEY", PRIVATE_KEY),
     Rule("github", 1, r"gh[oprsu]_", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", 1, "xox", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", 1, "AIza", r"AIza[A-Za-z0-9_-]{35}"),
