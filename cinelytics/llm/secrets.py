@@ -51,7 +51,7 @@ RULES = (
     Rule("google", 1, "AIza", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", 1, "k_live_", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", 1, "eyJ", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_password", 1, "://", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@", 0, 1),
+    Rule("url_password", 2, "://", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/:@]++@", 0, 1),
 )
 
 FINDINGS = "array<struct<start:int,stop:int,kind:string>>"
