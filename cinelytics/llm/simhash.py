@@ -156,11 +156,14 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, id_col: str
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group: the one with the smallest id.
+    """``documents`` with one row of each near-duplicate group: one with the smallest id.
 
-    Rows that repeat an id are one document and stay or go together. Rows without an id stay.
+    Of rows that share this id, one stays, chosen by a hash of the text. If an id stands for different texts, each is
+    judged by itself. Rows without an id stay. The documents are written once, so that each row has a fixed number.
     """
-    again = hidden("id")
-    groups = near_duplicate_groups(spark, documents, id_col, text_col, shingle_words, max_bits)
-    extra = groups.where("id != component_id").select(F.col("id").alias(again)).distinct()
-    return documents.join(extra, documents[id_col] == extra[again], "left_anti")
+    row, place = hidden("row"), hidden("place")
+    rows = materialize(documents.withColumn(row, F.monotonically_increasing_id()), spark, "numbered-documents")
+    order = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(row).alias("row"))
+    placed = rows.withColumn(place, F.when(F.col(id_col).isNotNull(), order))
+    groups = near_duplicate_groups(spark, placed, place, text_col, shingle_words, max_bits)
+    return rows.join(groups.where("id != component_id").select(F.col("id.row").alias(row)), row, "left_anti").select(*documents.columns)
