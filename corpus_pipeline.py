@@ -27,10 +27,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
+    """Drops documents with a passage of at least ``WINDOW_WORDS`` words in a row from benchmark items.
+
+    Shorter items, such as "yes", are found in ordinary texts too and drop no document by themselves.
+    """
     hits = hidden("hits")
     found = decontamination.with_benchmark_hits(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), hits)
-    return found.where(F.size(F.col(hits)["spans"]) == 0).drop(hits)
+    return found.where(~F.exists(F.col(hits)["spans"], lambda s: s["stop"] - s["first"] >= decontamination.WINDOW_WORDS)).drop(hits)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
