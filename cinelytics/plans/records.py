@@ -20,6 +20,8 @@ from cinelytics.sources.tables import read_table
 
 SPLIT_SEED = 42
 TEST_PERCENT = 20
+#: Share of the records that a split by file order trains on.
+TRAIN_PERCENT = 85
 CATEGORICAL = ["cylinders", "model_year", "origin", "name"]
 NUMERIC = ["displacement", "horsepower", "weight", "acceleration"]
 SALARY_SQL = "SELECT * FROM EMPLOYEES WHERE SALARY > 3500"
@@ -86,6 +88,14 @@ def car_row_index(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def car_file_order_split(spark: SparkSession, root: str) -> DataFrame:
+    """Complete car records by position in the file: the first 85%, rounded down, are 'train', the rest 'test'."""
+    index = materialize(car_row_index(spark, root), spark, "car-row-index")
+    n_train = index.agg(F.floor(F.count("*") * TRAIN_PERCENT / 100).alias("_n_train"))
+    split = F.when(F.col("idx") < F.col("_n_train"), "train").otherwise("test")
+    return index.crossJoin(F.broadcast(n_train)).select("line_no", "idx", split.alias("split"))
+
+
 def car_sample_20pct(spark: SparkSession, root: str) -> DataFrame:
     """Complete car records whose hash bucket of line_no is below 20."""
     return with_split(complete_car_records(spark, root)).where(F.col("bucket") < TEST_PERCENT).select(
@@ -168,6 +178,13 @@ CAR_ROW_INDEX_SQL = f"""WITH {CARS_SQL_CTE}
 SELECT line_no, (row_number() OVER (ORDER BY line_no) - 1)::BIGINT AS idx
 FROM cars WHERE mpg IS NOT NULL AND horsepower IS NOT NULL"""
 
+CAR_FILE_ORDER_SPLIT_SQL = f"""WITH {CARS_SQL_CTE},
+placed AS (
+  SELECT line_no, (row_number() OVER (ORDER BY line_no) - 1)::BIGINT AS idx, count(*) OVER () AS n
+  FROM cars WHERE mpg IS NOT NULL AND horsepower IS NOT NULL
+)
+SELECT line_no, idx, CASE WHEN idx < n * 85 // 100 THEN 'train' ELSE 'test' END AS split FROM placed"""
+
 CAR_SAMPLE_20PCT_SQL = f"""WITH {CARS_SQL_CTE}
 SELECT line_no, {HASH_BUCKET_SQL} AS bucket FROM cars
 WHERE mpg IS NOT NULL AND horsepower IS NOT NULL AND {HASH_BUCKET_SQL} < 20"""
