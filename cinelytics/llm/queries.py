@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontamination, language_id, licenses, pieces, secrets, simhash, token_files, toxicity, vector_search, warc
-from cinelytics.session import new_work_dir
+from cinelytics.llm import decontamination, language_id, licenses, packing, pieces, secrets, simhash, token_files, toxicity, vector_codes, vector_search, warc, whitening
+from cinelytics.session import materialize, new_work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,3 +113,31 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "archives")
     warc.write_archives(warc.capture_records(_table(spark, root, "pages")), path)
     return warc.capture_history(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the strongest components of all different embeddings, at equal variance."""
+    rows = _table(spark, root, "embeddings")
+    model = whitening.fit_whitening(rows)
+    found = rows.select("vec_id", whitening.whitened(spark, F.col("embedding"), model).alias("found"))
+    values = found.select("vec_id", F.lit(model.n).cast("long").alias("n"), F.col("found.deviation").alias("deviation"), F.posexplode("found.values").alias("place", "whitened"))
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place"))
+    return values.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", explained.alias("explained"),
+                         F.lit(model.identity_error).alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 4096 tokens."""
+    packed = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding, its error, and the errors added up by label."""
+    rows = _table(spark, root, "embeddings")
+    books = vector_codes.fit_codebooks(rows)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    found = rows.select("vec_id", "label", vector_codes.vector_code(spark, F.col("embedding"), books).alias("found"))
+    coded = materialize(found.select("vec_id", "label", "found.*"), spark, "embedding-codes").where("code IS NOT NULL")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
