@@ -20,7 +20,7 @@ def streaming_line_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Current lines upserted from the stream: newest fetched_at per line wins."""
     target, checkpoint = new_work_dir(spark, "line-ingest"), new_work_dir(spark, "line-ingest-checkpoint")
     streaming.run_line_ingest(spark, table_path(root, "article_lines"), target, checkpoint)
-    return streaming.current_from_changes(spark, f"{target}/changes")
+    return streaming.line_table(spark, target).read()
 
 
 def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +28,7 @@ def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = new_work_dir(spark, "word-stream"), new_work_dir(spark, "word-stream-checkpoint")
     streaming.run_line_ingest(spark, table_path(root, "article_lines"), target, checkpoint,
                               stopwords=stopwords(spark, root))
-    return streaming.word_counts_from_deltas(spark, target)
+    return streaming.word_count_table(spark, target).read()
 
 
 def hourly_source_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators import corpus, documents, lines
 from cinelytics.session import materialize, new_work_dir
+from cinelytics.sources.keyed_table import KeyedTable, replaced
 from cinelytics.sources.tables import read_table
+from cinelytics.streaming.lines import LINE_COLUMNS, newest_lines
 
 CORPUS_A = "wiki"
 CORPUS_B = "reviews"
+DOCUMENT_COLUMNS = "doc_id long, source string, n_lines long, text string, last_fetched_at timestamp"
 MODAL_VERBS = ["can", "could", "may", "might", "will", "would", "should"]
 CONCORDANCE_KEYWORD = "could"
 # Context width for a 79-character display line: (79 - 5 - 2) div 2.
@@ -129,9 +132,28 @@ def line_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return lines.delivery_audit(article_lines(spark, root))
 
 
+def document_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The articles that ``update_documents`` keeps in ``target``: one row per doc_id."""
+    return KeyedTable(spark, f"{target}/documents", DOCUMENT_COLUMNS, part_by=["doc_id"])
+
+
+def update_documents(spark: SparkSession, deliveries: DataFrame, target: str) -> None:
+    """Merges line deliveries into the tables in ``target``, and replaces the rows of the articles that they belong to.
+
+    Only the parts of those articles are read and rewritten. It may be repeated with the same deliveries after a failure.
+    """
+    stored = KeyedTable(spark, f"{target}/lines", LINE_COLUMNS, part_by=["doc_id"])
+    stored.merge(deliveries, newest_lines)
+    changed = deliveries.select("doc_id").distinct()
+    current = stored.read(stored.parts_of(changed)).join(changed, "doc_id", "left_semi")
+    document_table(spark, target).merge(lines.assemble_documents(current), lambda rows, new: replaced(rows, new, ["doc_id"]))
+
+
 def document_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """Each article's current text from its latest line revisions, written as a documents table."""
-    return materialize(lines.assemble_documents(current_lines(spark, root)), spark, "documents")
+    """Each article's current text from its latest line revisions, merged into a documents table."""
+    target = new_work_dir(spark, "articles")
+    update_documents(spark, article_lines(spark, root), target)
+    return document_table(spark, target).read()
 
 
 def stored_current_lines(spark: SparkSession, root: str) -> DataFrame:

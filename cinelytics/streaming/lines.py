@@ -1,11 +1,8 @@
 """Structured Streaming over line deliveries: current lines, word counts and hourly activity.
 
-Each stream keeps its running state in Spark's state store (the latest delivery per
-line key, or the rows already seen) and writes every micro-batch's changes with
-``foreachBatch`` to a folder named by the batch id. A replayed batch overwrites its own
-folder, so together with the checkpoint every delivery is applied exactly once, and a
-stopped stream resumes where it stopped. Readers combine the batch folders into the
-current table.
+Current lines and word counts are merged into keyed tables, batch by batch. A batch that is repeated after a stop
+changes nothing twice, so together with the checkpoint every delivery is applied exactly once. Hourly activity keeps
+the rows already seen in Spark's state store and writes each batch's counts to a folder named by its id.
 """
 
 from __future__ import annotations
@@ -18,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelytics.operators import corpus
+from cinelytics.operators.lines import LINE_KEY, current_lines
+from cinelytics.sources.keyed_table import KeyedTable, path_exists
 
 LINE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -26,7 +25,8 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
 ])
-KEY = ["doc_id", "line_no"]
+LINE_COLUMNS = "doc_id long, line_no long, source string, line string, fetched_at timestamp"
+COUNT_COLUMNS = "source string, word string, n long"
 
 
 def stream_source_path(path: str) -> str:
@@ -43,111 +43,63 @@ def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_source_path(path))
 
 
-def _latest_per_key(deliveries: DataFrame) -> DataFrame:
-    latest = deliveries.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "source", "line")).alias("_r"))
-    return latest.select(*KEY, "_r.source", "_r.line", "_r.fetched_at")
-
-
 def _batch_dir(folder: str, batch_id: int) -> str:
     return f"{folder}/batch={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def line_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The current lines that ``run_line_ingest`` keeps in ``target``: one row per (doc_id, line_no)."""
+    return KeyedTable(spark, f"{target}/lines", LINE_COLUMNS, part_by=LINE_KEY)
 
 
-def current_from_changes(spark: SparkSession, changes_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The current line table from the change folders (optionally only batches before one).
+def word_count_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The word counts that ``run_line_ingest`` keeps in ``target``: one row per (source, word)."""
+    return KeyedTable(spark, f"{target}/word_counts", COUNT_COLUMNS, part_by=["word"])
 
-    Every change row is the latest delivery of its key as of its batch, so the row of
-    the highest batch is the current one.
-    """
-    if not _exists(spark, changes_dir):
-        return spark.createDataFrame([], LINE_SCHEMA)
-    changes = spark.read.parquet(changes_dir)
-    if before_batch is not None:
-        changes = changes.where(F.col("batch") < before_batch)
-    latest = changes.groupBy(*KEY).agg(F.max_by(F.struct("source", "line", "fetched_at"), "batch").alias("_r"))
-    return latest.select(*KEY, "_r.source", "_r.line", "_r.fetched_at")
 
+def newest_lines(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Current lines after more deliveries; the latest ``fetched_at`` wins, whatever came first."""
+    return current_lines(rows.unionByName(deliveries.select(*rows.columns)))
 
-VERSION_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("line", T.StringType()),
-])
 
+def word_count_changes(rows: DataFrame, deliveries: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """(source, word, n): by how much deliveries change the word counts of the current lines ``rows``.
 
-def _line_versions(key, batches, state):
-    """Per line key: the new current version (+1) and the version it replaces (−1).
-
-    The state holds the key's current version; an older or equal delivery changes nothing.
+    The words of new and revised lines are added, and those of the lines that they replace are taken off.
     """
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["fetched_at"].idxmax()]
-    doc_id, line_no = key
-    out = []
-    if state.exists:
-        old_at, old_source, old_line = state.get
-        if not best["fetched_at"] > pd.Timestamp(old_at):
-            return
-        out.append((doc_id, line_no, old_source, old_line, pd.Timestamp(old_at), -1))
-    out.append((doc_id, line_no, best["source"], best["line"], best["fetched_at"], 1))
-    state.update((best["fetched_at"].to_pydatetime(), best["source"], best["line"]))
-    yield pd.DataFrame(out, columns=[f.name for f in VERSION_SCHEMA.fields])
+    old = rows.select(*LINE_KEY, F.struct("source", "line", "fetched_at").alias("old"))
+    changed = current_lines(deliveries).join(old, LINE_KEY, "left").where(F.col("old").isNull() | (F.col("fetched_at") > F.col("old.fetched_at")))
+    added = corpus.normalized_word_counts(changed, stopwords)
+    gone = corpus.normalized_word_counts(changed.where(F.col("old").isNotNull()).select("old.*"), stopwords)
+    return _added_counts(added, gone.withColumn("n", -F.col("n")))
+
+
+def _added_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sums of both counts; words whose count becomes 0 disappear."""
+    return counts.unionByName(changes).groupBy("source", "word").agg(F.sum("n").alias("n")).where("n <> 0")
 
 
 def run_line_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                     stopwords: DataFrame | None = None, max_files_per_trigger: int | None = None,
                     max_batches: int | None = None) -> None:
-    """Upserts the stream of deliveries into ``target``: newer ``fetched_at`` wins per line.
-
-    The state store keeps the latest delivery per line key; every batch writes the keys
-    it changed. With ``stopwords``, the state also yields the version each revision
-    replaces, and every batch writes the per-source word-count change of its revisions
-    (+1 for the new version's words, −1 for the replaced version's), so the work per
-    batch is proportional to the batch. Runs until the available input is processed, or
-    for ``max_batches`` micro-batches; calling it again with the same folders resumes.
-    """
-    changes_dir, deltas_dir = f"{target}/changes", f"{target}/word_deltas"
-    deliveries = read_deliveries(spark, source, max_files_per_trigger)
+    """Merges the stream of deliveries into ``line_table(target)``: newer ``fetched_at`` wins per line.
 
-    if stopwords is None:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(_batch_dir(changes_dir, batch_id))
-
-        stream, mode = _latest_per_key(deliveries), "update"
-    else:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(_batch_dir(f"{target}/versions", batch_id))
-            versions = spark.read.parquet(_batch_dir(f"{target}/versions", batch_id))
-            versions.where(F.col("sign") == 1).drop("sign").write.mode("overwrite").parquet(
-                _batch_dir(changes_dir, batch_id))
-            plus = corpus.kept_tokens(versions.where(F.col("sign") == 1), stopwords).select("source", "word", F.lit(1).alias("d"))
-            minus = corpus.kept_tokens(versions.where(F.col("sign") == -1), stopwords).select("source", "word", F.lit(-1).alias("d"))
-            delta = plus.unionByName(minus).groupBy("source", "word").agg(F.sum("d").cast("long").alias("n")).where(
-                F.col("n") != 0)
-            delta.write.mode("overwrite").parquet(_batch_dir(deltas_dir, batch_id))
-
-        stream = deliveries.groupBy(*KEY).applyInPandasWithState(
-            _line_versions, VERSION_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-        mode = "append"
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
-    _run(writer, max_batches)
+    With ``stopwords``, ``word_count_table(target)`` is kept up to date too, from the lines that each batch adds and
+    replaces. Runs until the available input is processed, or for ``max_batches`` micro-batches; calling it again with
+    the same folders resumes.
+    """
+    lines = line_table(spark, target)
+    counts = word_count_table(spark, target) if stopwords is not None else None
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name, batch = f"{checkpoint}#{batch_id}", batch.persist()
+        if counts and counts.batch != name:  # before the lines, whose old versions it needs
+            counts.merge(word_count_changes(lines.read(lines.parts_of(batch)), batch, stopwords), _added_counts, name)
+        lines.merge(batch, newest_lines, name)
+        batch.unpersist()
 
-def word_counts_from_deltas(spark: SparkSession, target: str) -> DataFrame:
-    """(source, word, n): the per-source word counts after every applied batch."""
-    deltas_dir = f"{target}/word_deltas"
-    if not _exists(spark, deltas_dir):
-        return spark.createDataFrame([], "source string, word string, n bigint")
-    deltas = spark.read.parquet(deltas_dir)
-    return deltas.groupBy("source", "word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") > 0)
+    stream = read_deliveries(spark, source, max_files_per_trigger)
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), max_batches)
 
 
 def run_hourly_activity(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -182,7 +134,7 @@ def run_hourly_activity(spark: SparkSession, source: str, target: str, checkpoin
 def hourly_activity_from_batches(spark: SparkSession, target: str) -> DataFrame:
     """(source, window_start, n_rows, n_docs) over every applied batch."""
     out_dir = f"{target}/activity"
-    if not _exists(spark, out_dir):
+    if not path_exists(spark, out_dir):
         return spark.createDataFrame([], "source string, window_start timestamp, n_rows bigint, n_docs bigint")
     per_doc = spark.read.parquet(out_dir).groupBy("source", "window_start", "doc_id").agg(F.sum("n").alias("n"))
     return per_doc.groupBy("source", "window_start").agg(

@@ -28,12 +28,12 @@ def test_line_ingest_and_word_counts_survive_stop_and_resume(spark, sf001):
     target, ck = f"{work}/target", f"{work}/ck"
     stops = text.stopwords(spark, sf001)
     streaming.run_line_ingest(spark, landing, target, ck, stopwords=stops, max_files_per_trigger=1, max_batches=2)
-    partial = streaming.current_from_changes(spark, f"{target}/changes").count()
+    partial = streaming.line_table(spark, target).read().count()
     streaming.run_line_ingest(spark, landing, target, ck, stopwords=stops, max_files_per_trigger=1)
-    full = streaming.current_from_changes(spark, f"{target}/changes")
-    assert 0 < partial < full.count()
+    full = streaming.line_table(spark, target).read()
+    assert 0 < partial < full.count() == full.select("doc_id", "line_no").distinct().count()
     assert_same(full, CURRENT_LINES_SQL, sf001)
-    assert_same(streaming.word_counts_from_deltas(spark, target), text.NORMALIZED_WORD_COUNTS_SQL, sf001)
+    assert_same(streaming.word_count_table(spark, target).read(), text.NORMALIZED_WORD_COUNTS_SQL, sf001)
 
 
 def test_hourly_activity_counts_late_rows_once(spark, sf001):
