@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.hashing import seeded_hash
 from cinelytics.functions.text import fold, space_tokens
-from cinelytics.operators.ordering import smallest_k
 from cinelytics.operators.joins import bounded_broadcast
+from cinelytics.operators.ordering import number_rows, smallest_k
+from cinelytics.session import materialize
 
 STOP_LIST_LIMIT = 1_000_000
 
@@ -124,54 +125,28 @@ def hash_sample(df: DataFrame, key_col: str, fraction_percent: int = 5, seed: in
 
 
 def vocabulary_ranking(kept: DataFrame) -> DataFrame:
-    """(word, n, rank): every normalised word over all sources ranked by descending count.
+    """(word, n, rank): every normalised word over all sources ranked by descending count."""
+    return rank_by_count(kept.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
-    The ranking is a dense global order, computed without a single-partition window:
-    counts are bucketed by value, bucket sizes give each bucket's starting rank, and
-    rows are ranked only within their bucket.
-    """
-    counts = kept.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return rank_by_count(counts)
+
+def rank_by_count(counts: DataFrame, segment_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Adds a gapless ``rank`` from 1 by descending ``n``, ties by ``word``, within each segment."""
+    numbered = number_rows(counts, [F.desc("n"), "word"], "_place", segment_cols)
+    return numbered.select(*segment_cols, "word", F.col("n").cast("long"), (F.col("_place") + 1).alias("rank"))
 
 
-def rank_by_count(counts: DataFrame) -> DataFrame:
-    """Adds a gapless ``rank`` by descending ``n``, ties by ``word``.
+def vocabulary_pairs(counts: DataFrame, source_a: str, source_b: str) -> DataFrame:
+    """(position, word_a, n_a, word_b, n_b): the i-th most frequent word of one source beside that of another.
 
-    Words with equal count form one group; one small row per distinct count meets in
-    the running-sum window. A single count shared by very many words (the long tail of
-    words seen once) is split further by the word's first two characters, a range split
-    that keeps word order, so its ranking is spread over many tasks.
+    ``counts`` has (source, word, n). Past the end of the smaller vocabulary, its columns are null.
     """
-    per_n = counts.groupBy("n").agg(F.count(F.lit(1)).alias("_cnt"))
-    starts = per_n.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    # Within one count, words are ordered by a range split of the word itself.
-    with_part = counts.withColumn("_part", F.substring(F.col("word"), 1, 2))
-    per_part = with_part.groupBy("n", "_part").agg(F.count(F.lit(1)).alias("_pcnt"))
-    part_starts = per_part.withColumn(
-        "_pstart",
-        F.coalesce(
-            F.sum("_pcnt").over(Window.partitionBy("n").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    within = with_part.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("n", "_part").orderBy("word"))
-    )
-    return (
-        within.join(part_starts.select("n", "_part", "_pstart"), ["n", "_part"])
-        .join(starts.select("n", "_start"), "n")
-        .select(
-            "word",
-            F.col("n").cast("long"),
-            (F.col("_start") + F.col("_pstart") + F.col("_r")).cast("long").alias("rank"),
-        )
-    )
+    ranked = materialize(rank_by_count(counts.where(F.col("source").isin(source_a, source_b)), ("source",)), counts.sparkSession, "ranked-words")
+
+    def side(source: str, suffix: str) -> DataFrame:
+        return ranked.where(F.col("source") == source).select(
+            F.col("rank").alias("position"), F.col("word").alias(f"word_{suffix}"), F.col("n").alias(f"n_{suffix}"))
+
+    return side(source_a, "a").join(side(source_b, "b"), "position", "full")
 
 
 @dataclass

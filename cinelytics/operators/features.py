@@ -1,17 +1,17 @@
 """Category indexing and one-hot feature assembly as joins and array expressions.
 
 Category dictionaries are tables ``(column, value, idx)`` rather than driver-side maps:
-distinct values are found with a distributed aggregate and numbered by a window per
-column. Their size is bounded by the columns' cardinalities, which is checked before
+distinct values are found with a distributed aggregate and numbered by ranges. Their size is bounded by the columns' cardinalities, which is checked before
 they are broadcast to encode the records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.operators.joins import bounded_broadcast
+from cinelytics.operators.ordering import number_rows
 
 DICTIONARY_BROADCAST_ROWS = 1_000_000
 
@@ -21,8 +21,7 @@ def category_index(records: DataFrame, columns: list[str]) -> DataFrame:
     pairs = records.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
     ).select("p.column", "p.value").where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return pairs.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return number_rows(pairs, ["value"], segment_cols=("column",)).withColumn("idx", F.col("idx").cast("int"))
 
 
 def one_hot_features(records: DataFrame, index: DataFrame, categorical: list[str], numeric: list[str],

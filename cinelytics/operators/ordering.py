@@ -2,16 +2,17 @@
 the k smallest rows by a hash.
 
 A global ``row_number()`` or a per-key window over a hot key puts every row in one task.
-These helpers cut the order into fixed blocks first: per-block work is spread over the
-cluster and only one small row per block meets in a window, which bounds the hot task
-at rows / ``block_size``.
+These helpers cut the order into blocks or ranges first: their work is spread over the
+cluster, and only one small row per block or range meets in a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.session import materialize
+
 DEFAULT_BLOCK = 1 << 14
 
 
@@ -42,11 +43,32 @@ def prefix_offsets(df: DataFrame, order_col: str, count_col: str, out_col: str =
     )
 
 
-def dense_index(df: DataFrame, order_col: str, out_col: str = "idx",
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def sorted_ranges(df: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """Rows in global order: each partition has a range of ``keys``, all of about the same number of rows."""
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def number_rows(df: DataFrame, order: list[str | Column], out_col: str = "idx", segment_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``out_col``: each row's 0-based position in ``order``, within its segment if ``segment_cols`` are given.
+
+    Rows are split into ranges of the whole sort key and sorted within them, so neither sparse keys nor a common
+    beginning gather rows in one task. The sorted rows are written once. A row's position is its place in its
+    range plus the number of rows in earlier ranges, of which there is one small row per range and segment.
+    ``order`` must tell all rows of a segment apart, and segments aren't null.
+    """
+    placed = sorted_ranges(df, [*segment_cols, *order]).withColumn("_at", F.monotonically_increasing_id())
+    stored = materialize(placed, df.sparkSession, "numbered-rows")
+    part = F.shiftright("_at", 33).alias("_part")  # where the id holds the number of the partition
+    ranges = stored.groupBy(*segment_cols, part).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*segment_cols or [F.lit(0)]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(*segment_cols, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    joined = stored.withColumn("_part", part).join(starts, [*segment_cols, "_part"])
+    return joined.select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out_col))
+
+
+def dense_index(df: DataFrame, order_col: str, out_col: str = "idx") -> DataFrame:
     """Adds a dense 0-based index in ascending ``order_col`` order (values must be unique)."""
-    return prefix_offsets(df.withColumn("_one", F.lit(1)), order_col, "_one", out_col,
-                          block_size=block_size).drop("_one")
+    return number_rows(df, [order_col], out_col)
 
 
 def smallest_k(df: DataFrame, k: int, hash_col: str, tie_cols: list[str], hash_bits: int = 32,

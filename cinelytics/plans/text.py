@@ -112,6 +112,11 @@ def vocabulary_by_count(spark: SparkSession, root: str) -> DataFrame:
     return corpus.vocabulary_ranking(corpus.kept_tokens(current_lines(spark, root), stopwords(spark, root)))
 
 
+def vocabulary_rank_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabularies of both corpora side by side, each from its most to its least frequent word."""
+    return corpus.vocabulary_pairs(normalized_word_counts(spark, root), CORPUS_A, CORPUS_B)
+
+
 def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct normalised words per source (relative error ``rsd``)."""
     kept = corpus.kept_tokens(current_lines(spark, root), stopwords(spark, root))
@@ -209,6 +214,17 @@ WITH {CURRENT_LINES_CTE}
 SELECT source, token AS word, count(*)::BIGINT AS n FROM space_tok GROUP BY source, token
 """
 
+VOCABULARY_RANK_PAIRS_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+ranked AS (
+  SELECT source, word, count(*)::BIGINT AS n, row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, word) AS position
+  FROM kept GROUP BY source, word
+),
+a AS (SELECT position, word AS word_a, n AS n_a FROM ranked WHERE source = '{CORPUS_A}'),
+b AS (SELECT position, word AS word_b, n AS n_b FROM ranked WHERE source = '{CORPUS_B}')
+SELECT position, word_a, n_a, word_b, n_b FROM a FULL JOIN b USING (position)
+"""
+
 TOP_WORDS_ALL_SOURCES_SQL = f"""
 WITH {CURRENT_LINES_CTE},
 counts AS (SELECT source, word, count(*)::BIGINT AS n FROM kept GROUP BY source, word),

@@ -88,9 +88,9 @@ class KeyedTable:
         written = {p for p in touched if path_exists(self.spark, f"{self.path}/rows/version={self.version}/part={p}")}
         self.current = {p: v for p, v in self.current.items() if p not in touched} | dict.fromkeys(written, self.version)
         self.batch = batch
-        index = [(p, v, self.parts, batch) for p, v in self.current.items()] or [(None, None, self.parts, batch)]
-        self.spark.createDataFrame(index, "part int, rows_version long, parts int, batch string").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/index/version={self.version}")
+        places = F.map_from_arrays(F.lit(list(self.current)).cast("array<int>"), F.lit(list(self.current.values())).cast("array<long>"))
+        index = self.spark.range(1).select(F.explode_outer(places).alias("part", "rows_version"), F.lit(self.parts).alias("parts"), F.lit(batch).cast("string").alias("batch"))
+        index.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/index/version={self.version}")
         self._remove_outdated([folder for folder, version in before if version in self._own])
         self._own.add(self.version)
 

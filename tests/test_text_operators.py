@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.functions.text import fold
@@ -87,8 +88,37 @@ def test_dense_index_and_prefix_offsets_with_a_hot_segment(spark):
     rows = got.where(F.col("seg") == 0).orderBy("k").select("off").collect()
     assert [r.off for r in rows[:4]] == [0, 2, 4, 6]
     assert rows[-1].off == 2 * (len(rows) - 1)
-    idx = ordering.dense_index(spark.range(0, 30000, 3).repartition(4), "id", block_size=1000)
-    assert [r.idx for r in idx.orderBy("id").collect()] == list(range(10000))
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps small partitions apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_sparse_keys_are_numbered_without_gaps(spark, fixed_partitions):
+    idx = ordering.dense_index(spark.range(0, 10_000).select((F.col("id") * 10**12).alias("id")).repartition(4), "id")
+    assert [r.idx for r in idx.orderBy("id").collect()] == list(range(10_000))
+
+
+def test_numbers_start_anew_in_each_segment(spark, fixed_partitions):
+    df = spark.range(3000).select(F.when(F.col("id") < 2500, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 7)).alias("seg"), (-F.col("id")).alias("k"))
+    found = ordering.number_rows(df.repartition(5), ["k"], segment_cols=("seg",)).toPandas().sort_values(["seg", "k"])
+    assert all(group["idx"].tolist() == list(range(len(group))) for _, group in found.groupby("seg"))
+
+
+@pytest.mark.parametrize("key", ["id * 1000000000000", "format_string('the same beginning %06d', id)"])
+def test_no_range_holds_most_rows(spark, fixed_partitions, key):
+    rows = spark.range(20_000).select(F.lit(1).alias("n"), F.expr(key).alias("key"))
+    sizes = [r["count"] for r in ordering.sorted_ranges(rows, [F.desc("n"), "key"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_vocabularies_of_unequal_length_are_paired(spark):
+    counts = spark.createDataFrame([("a", "x", 3), ("a", "y", 3), ("a", "z", 9), ("b", "y", 1), ("c", "w", 5)], "source string, word string, n long")
+    assert sorted(map(tuple, corpus.vocabulary_pairs(counts, "a", "b").collect())) == [(1, "z", 9, "y", 1), (2, "x", 3, None, None), (3, "y", 3, None, None)]
 
 
 def test_vocabulary_ranks_are_gapless_and_tie_broken(spark):
