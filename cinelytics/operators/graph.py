@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelytics.operators.joins import unmatched
+
 NODE_COLUMNS = ["label", "name", "title", "year"]
 EDGE_COLUMNS = ["type", "person", "title", "year", "role"]
 # Stands for a missing year in join keys, so a null year matches a null year.
@@ -107,6 +109,20 @@ def build_edges(nodes: DataFrame, acts_in: DataFrame, director_of: DataFrame) ->
     return EdgeBuild(edges=acting.unionByName(directing), dropped=dropped_acting.unionByName(dropped_directing))
 
 
+def unmatched_credits(films: DataFrame, people: DataFrame, acts_in: DataFrame, director_of: DataFrame) -> DataFrame:
+    """(type, name, title, year, n_rows, person_missing, film_missing): credits from which ``build_edges`` makes no edge.
+
+    Equal credits are counted first, so an actor's or film's many rows meet as one.
+    """
+
+    def unknown(credits: DataFrame, kind: str, label: str, film_key: list[str]) -> DataFrame:
+        counted = credits.groupBy("name", "title", "year").agg(F.count("*").alias("n_rows"))
+        found = unmatched(counted, person_missing=person_nodes(people, kind), film_missing=films.select(*film_key))
+        return found.select(F.lit(label).alias("type"), "name", "title", "year", "n_rows", "person_missing", "film_missing")
+
+    return unknown(acts_in, "actor", "ACTS_IN", ["title"]).unionByName(unknown(director_of, "director", "DIRECTOR_OF", ["title", "year"]))
+
+
 def _on_films(df: DataFrame, films: DataFrame) -> DataFrame:
     """Rows of ``df`` whose (title, year) is one of ``films``; years match null-safely."""
     cond = (F.col("title") == F.col("_mt")) & F.col("year").eqNullSafe(F.col("_my"))

@@ -49,6 +49,11 @@ def film_graph_import(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/edges").select(*graph.EDGE_COLUMNS)
 
 
+def unmatched_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose person or film is unknown, which the import drops, so that they can be mended."""
+    return graph.unmatched_credits(*_tables(spark, root))
+
+
 def film_graph_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the graph as five CSV files with header lines and returns the records read back."""
     nodes, built = _graph(spark, root)
@@ -155,6 +160,20 @@ WITH {GRAPH_CTE}
 SELECT type, person, title, year::INTEGER AS year, role FROM edges
 """
 
+UNMATCHED_CREDITS_SQL = """
+WITH credits AS (
+  SELECT 'ACTS_IN' AS type, 'actor' AS kind, name, title, year, count(*) AS n_rows FROM acts_in GROUP BY ALL
+  UNION ALL SELECT 'DIRECTOR_OF', 'director', name, title, year, count(*) FROM director_of GROUP BY ALL
+),
+judged AS (
+  SELECT type, name, title, year::INTEGER AS year, n_rows,
+    NOT EXISTS (SELECT 1 FROM people p WHERE p.kind = c.kind AND p.name = c.name) AS person_missing,
+    NOT EXISTS (SELECT 1 FROM films f WHERE f.title = c.title AND (c.type = 'ACTS_IN' OR f.year = c.year)) AS film_missing
+  FROM credits c
+)
+SELECT * FROM judged WHERE person_missing OR film_missing
+"""
+
 FILM_GRAPH_EXPORT_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT 'actors' AS file, name, NULL::VARCHAR AS role, NULL::VARCHAR AS title, NULL::INTEGER AS year FROM actors

@@ -1,10 +1,14 @@
 """Streams stopped and resumed over a landing folder, and the workbook reader."""
 
 import os
+import re
 import tempfile
 import zipfile
 
+import pytest
+
 from cinelytics.plans import text
+from cinelytics.sources.text_folder import numbered_lines
 from cinelytics.sources.workbook import read_workbooks
 from cinelytics.streaming import lines as streaming
 from oracle import assert_same
@@ -45,6 +49,31 @@ def test_hourly_activity_counts_late_rows_once(spark, sf001):
     assert_same(got, HOURLY_SOURCE_ACTIVITY_SQL, sf001)
 
 
+@pytest.mark.parametrize("block_bytes", ["29", "1m"])
+def test_text_files_are_numbered_alike_in_blocks_of_any_size(spark, block_bytes):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    contents = {"a 1.txt": "one\r\ntwo\r three \n\n" * 9, "a+2.txt": "", "b.txt": "é\n" * 30 + "no end", "c.txt": "\n", "é.txt": "last\r"}
+    for name, content in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        found = numbered_lines(spark, folder).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [line for name in sorted(contents) for line in re.sub("\r\n|\r", "\n", contents[name]).split("\n")[:None if name == "b.txt" else -1]]
+    assert [r["line"] for r in found] == expected and [r["line_no"] for r in found] == list(range(1, len(expected) + 1))
+    assert {r["folder"] for r in found} == {os.path.basename(folder)}
+
+
+def test_staff_and_car_files_in_two_folders(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("staff", "cars"):
+        spark.createDataFrame([(f"{name} {i}",) for i in range(3)], "line string").coalesce(1).write.text(f"{root}/{name}")
+    found = {(r["folder"], r["line_no"], r["line"]) for r in numbered_lines(spark, f"{root}/staff", f"{root}/cars").collect()}
+    assert found == {(name, i + 1, f"{name} {i}") for name in ("staff", "cars") for i in range(3)}
+
+
 def _xlsx(path):
     """A small workbook written here: a header, numbers, a shared string and a text cell; a second sheet."""
     sheet1 = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
