@@ -1,20 +1,23 @@
-"""Least-squares models fitted from distributed moment statistics.
+"""Least-squares models fitted by gradient descent on distributed data.
 
 For least squares the full-batch gradient ``mean((w·x − y) x)`` equals ``G w − b`` with
-``G = mean(x xᵀ)`` and ``b = mean(x y)``. One aggregation over the data yields ``G`` (as
-its non-zero entries; one-hot features keep it sparse) and ``b``; every gradient step
-after that is exact arithmetic on parameter-sized arrays. A 3,000-step descent therefore
-costs one scan instead of 3,000. Test metrics for many candidate weights are evaluated
-together in one more scan.
+``G = mean(x xᵀ)`` and ``b = mean(x y)``. For a few numeric columns, one aggregation over
+the data yields both, and a 3,000-step descent costs one scan instead of 3,000. One-hot
+features are too many for that, so their gradient is added up in one aggregation per step.
+Test metrics for many candidate weights are evaluated together in one more scan.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,57 +28,54 @@ class Moments:
     """Sufficient statistics of a least-squares problem: mean(x xᵀ), mean(x y), mean(y²), n."""
 
     n: int
-    rows: np.ndarray
-    cols: np.ndarray
-    vals: np.ndarray
+    gram: np.ndarray
     b: np.ndarray
     yy: float
-    dim: int
 
-    def gram_times(self, w: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights=self.vals * w[self.cols], minlength=self.dim)
+    @property
+    def dim(self) -> int:
+        return len(self.b)
 
-    def dense_gram(self) -> np.ndarray:
-        g = np.zeros((self.dim, self.dim))
-        np.add.at(g, (self.rows, self.cols), self.vals)
-        return g
+    def gradient(self, w: np.ndarray) -> np.ndarray:
+        return self.gram @ w - self.b
 
     def mse(self, w: np.ndarray) -> float:
         """mean((w·x − y)²) from the moments."""
-        return float(w @ self.gram_times(w) - 2.0 * w @ self.b + self.yy)
+        return float(w @ self.gram @ w - 2.0 * w @ self.b + self.yy)
 
 
-def _term(i: Column, j: Column, v: Column) -> Column:
-    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), v.cast("double").alias("v"))
+class SparseRows:
+    """A table of sparse features ``(indices, values)`` with ``dim`` columns, and a ``label``.
 
+    The rows are kept on the executors as arrays, since every descent step reads them; lost ones are read again.
+    """
 
-def sparse_moments(df: DataFrame, indices: str, values: str, label: str, dim: int) -> Moments:
-    """Moments of rows holding sparse features ``(indices, values)`` and a label, in one pass.
+    def __init__(self, rows: DataFrame, dim: int) -> None:
+        self.dim, self.context = dim, rows.sparkSession.sparkContext
+        blocks = rows.select("indices", "values", "label").mapInArrow(_pickled_blocks, "block binary").rdd
+        self.blocks = blocks.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
 
-    Every row emits its pairs of non-zero entries (i, j, xi·xj), its (i, −1, xi·y) terms, and
-    (−1, −1, y²) and (−2, −2, 1). One aggregation sums them, combining map-side, so only one
-    row per distinct (i, j) is shuffled and parameter-sized results reach the driver.
-    """
-    e = F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))
-    y = F.col(label).cast("double")
-    pairs = F.flatten(F.transform(e, lambda a: F.transform(e, lambda c: _term(a["i"], c["i"], a["v"] * c["v"]))))
-    xy = F.transform(e, lambda a: _term(a["i"], F.lit(-1), a["v"] * y))
-    extra = F.array(_term(F.lit(-1), F.lit(-1), y * y), _term(F.lit(-2), F.lit(-2), F.lit(1.0)))
-    sums = (
-        df.select(F.explode(F.concat(pairs, xy, extra)).alias("t"))
-        .groupBy(F.col("t.i").alias("i"), F.col("t.j").alias("j"))
-        .agg(F.sum("t.v").alias("s"))
-    ).toPandas()
-    count = sums.loc[sums["i"] == -2, "s"]
-    n = int(round(count.iloc[0])) if len(count) else 0
-    if n == 0:
-        return Moments(0, np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(dim), 0.0, dim)
-    gram = sums[(sums["i"] >= 0) & (sums["j"] >= 0)]
-    xy_part = sums[(sums["i"] >= 0) & (sums["j"] == -1)]
-    b = np.zeros(dim)
-    b[xy_part["i"].to_numpy()] = xy_part["s"].to_numpy() / n
-    yy = float(sums.loc[sums["i"] == -1, "s"].iloc[0]) / n
-    return Moments(n, gram["i"].to_numpy(), gram["j"].to_numpy(), gram["s"].to_numpy() / n, b, yy, dim)
+    def gradient(self, w: np.ndarray) -> np.ndarray:
+        """mean((w·x − y) x): tasks add up their rows, and each other's sums, so that few sums reach the driver."""
+        shared, dim = self.context.broadcast(w), self.dim
+
+        def add_rows(total: np.ndarray, block: tuple) -> np.ndarray:
+            row, features, values, labels = block
+            error = np.bincount(row, shared.value[features] * values, len(labels)) - labels
+            return total + np.append(np.bincount(features, error[row] * values, dim), len(labels))
+
+        total = self.blocks.treeAggregate(np.zeros(dim + 1), add_rows, np.add)
+        shared.unpersist()
+        return total[:-1] / max(total[-1], 1)
+
+
+def _pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Row numbers, features and values of all entries of a batch, and the labels of its rows."""
+    for batch in batches:
+        indices, values, labels = batch.columns
+        row = np.repeat(np.arange(len(batch)), np.diff(indices.offsets.to_numpy()))
+        block = row, indices.flatten().to_numpy(), values.flatten().to_numpy(), labels.to_numpy()
+        yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
 
 
 def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
@@ -87,20 +87,9 @@ def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
     aggs += [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(d) for j in range(i, d)]
     aggs += [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(d)]
     r = df.agg(*aggs).first()
-    n = r["n"]
-    rows, cols, vals = [], [], []
-    for i in range(d):
-        for j in range(i, d):
-            v = (r[f"g_{i}_{j}"] or 0.0) / max(n, 1)
-            rows.append(i)
-            cols.append(j)
-            vals.append(v)
-            if i != j:
-                rows.append(j)
-                cols.append(i)
-                vals.append(v)
-    b = np.array([(r[f"b_{i}"] or 0.0) / max(n, 1) for i in range(d)])
-    return Moments(n, np.array(rows), np.array(cols), np.array(vals), b, (r["yy"] or 0.0) / max(n, 1), d)
+    n = max(r["n"], 1)
+    gram = np.array([[(r[f"g_{min(i, j)}_{max(i, j)}"] or 0.0) / n for j in range(d)] for i in range(d)])
+    return Moments(r["n"], gram, np.array([(r[f"b_{i}"] or 0.0) / n for i in range(d)]), (r["yy"] or 0.0) / n)
 
 
 @dataclass
@@ -118,7 +107,7 @@ class DescentRun:
         return self.weights[-1]
 
 
-def decayed_descent(m: Moments, step: float, max_iterations: int, tolerance: float = 0.001,
+def decayed_descent(m: Moments | SparseRows, step: float, max_iterations: int, tolerance: float = 0.001,
                     l2: float = 0.0) -> DescentRun:
     """Full-batch descent from 0 with step ``step / √t``; optional L2 shrinkage.
 
@@ -129,7 +118,7 @@ def decayed_descent(m: Moments, step: float, max_iterations: int, tolerance: flo
     w = np.zeros(m.dim)
     with np.errstate(all="ignore"):
         for t in range(1, max_iterations + 1):
-            g = m.gram_times(w) - m.b
+            g = m.gradient(w)
             eta = step / math.sqrt(t)
             w_new = w * (1.0 - eta * l2) - eta * g
             run.weights.append(w_new)
@@ -141,7 +130,7 @@ def decayed_descent(m: Moments, step: float, max_iterations: int, tolerance: flo
 
 def least_squares(m: Moments) -> np.ndarray:
     """The exact minimiser of mean((w·x − y)²) from the normal equations."""
-    return np.linalg.lstsq(m.dense_gram(), m.b, rcond=None)[0]
+    return np.linalg.lstsq(m.gram, m.b, rcond=None)[0]
 
 
 def finite_or_null(x: float) -> float | None:

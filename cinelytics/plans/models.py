@@ -8,10 +8,9 @@ import math
 import time
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import features, regression
@@ -25,6 +24,7 @@ ITERATION_BUDGETS = [1, 5, 10, 20, 50, 100, 500, 1000, 2000, 3000]
 STEP_SIZES = [1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0]
 STEP_SWEEP_ITERATIONS = 100
 SNAPSHOT_EVERY = 50
+PENALTIES = [0.0, 1000.0, 10000.0, 100000.0]
 TREE_FEATURES = ["cylinders", "model_year", "origin", "displacement", "horsepower", "weight", "acceleration"]
 TREE_DEPTH = 5
 TREE_BINS = 32
@@ -49,8 +49,11 @@ def linreg_decayed_gd(spark: SparkSession, root: str) -> DataFrame:
                                  "iterations int, weight double, n_train bigint")
 
 
-def _test_metrics(test: DataFrame, weights: dict[str, float]) -> DataFrame:
-    preds = {k: F.lit(w if math.isfinite(w) else float("nan")) * F.col("displacement") for k, w in weights.items()}
+def _test_metrics(test: DataFrame, weights: dict[str, float], biases: dict[str, float] | None = None) -> DataFrame:
+    def known(x: float) -> Column:
+        return F.lit(x if math.isfinite(x) else float("nan"))
+
+    preds = {k: known(w) * F.col("displacement") + known((biases or {}).get(k, 0.0)) for k, w in weights.items()}
     return regression.log_error_metrics(test, preds, F.col("horsepower"))
 
 
@@ -119,6 +122,27 @@ def sweep_step_size(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sweep_penalty_intercept(spark: SparkSession, root: str) -> DataFrame:
+    """Test RMSLE of the horsepower model for each L2 penalty, with and without an intercept.
+
+    The penalty shrinks the intercept too. All fits come from the moments of one scan.
+    """
+    rows = horsepower_rows(spark, root).withColumn("one", F.lit(1.0))
+    both = regression.dense_moments(rows.where(F.col("split") == "train"), ["displacement", "one"], "horsepower")
+    slope_only = regression.Moments(both.n, both.gram[:1, :1], both.b[:1], both.yy)
+    grid = [(penalty, intercept) for penalty in PENALTIES for intercept in (False, True)]
+    runs = [regression.decayed_descent(both if intercept else slope_only, HP_STEP, HP_MAX_ITERATIONS, l2=penalty) for penalty, intercept in grid]
+    weights = {f"f{i}": float(run.final[0]) for i, run in enumerate(runs)}
+    biases = {f"f{i}": float(run.final[1]) if intercept else 0.0 for i, (run, (_, intercept)) in enumerate(zip(runs, grid))}
+    parts = []
+    for (penalty, intercept), run, key in zip(grid, runs, weights):
+        bad, rmsle = _rmsle(key, weights[key] + biases[key])
+        parts.append(F.struct(F.lit(penalty).alias("penalty"), F.lit(intercept).alias("intercept"), F.lit(run.iterations).alias("iterations"),
+                              F.lit(regression.finite_or_null(weights[key])).cast("double").alias("weight"),
+                              F.lit(regression.finite_or_null(biases[key])).cast("double").alias("bias"), rmsle.alias("rmsle"), bad.alias("diverged")))
+    return _test_metrics(rows.where(F.col("split") == "test"), weights, biases).select(F.inline(F.array(*parts)))
+
+
 def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Weight, training loss and test mse after every iteration of the horsepower fit.
 
@@ -208,10 +232,9 @@ def polynomial_fits(spark: SparkSession, root: str) -> DataFrame:
     top = max(POLY_DEGREES)
     design = train.select(*[F.pow(z, k).alias(f"z{k}") for k in range(top + 1)], "mpg")
     m = regression.dense_moments(design, [f"z{k}" for k in range(top + 1)], "mpg")
-    gram = m.dense_gram()
     rows, preds = [], {}
     for d in POLY_DEGREES:
-        a = np.linalg.solve(gram[: d + 1, : d + 1], m.b[: d + 1])
+        a = np.linalg.solve(m.gram[: d + 1, : d + 1], m.b[: d + 1])
         coef = np.zeros(d + 1)
         for k, ak in enumerate(a):
             for j in range(k + 1):  # (x − mu)^k / sd^k expanded in powers of x
@@ -231,54 +254,51 @@ def polynomial_fits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _tree_model(train: DataFrame):
-    assembler = VectorAssembler(inputCols=TREE_FEATURES, outputCol="features")
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="mpg", maxDepth=TREE_DEPTH, maxBins=TREE_BINS,
-                                 impurity="variance", seed=42)
-    return Pipeline(stages=[assembler, tree]).fit(train)
+def _tree_predictions(cars: DataFrame) -> tuple[DataFrame, DecisionTreeRegressionModel]:
+    """Predicted fuel economy of the test records, and the tree fitted on the training records.
+
+    A missing value counts as one less than the column's smallest in training, so that the tree can split it off.
+    """
+    least = cars.where(F.col("split") == "train").agg(*[F.coalesce(F.min(c) - 1, F.lit(0)).cast("double").alias(c) for c in TREE_FEATURES]).first()
+    known = cars.withColumns({f"_{c}": F.coalesce(F.col(c).cast("double"), F.lit(least[c])) for c in TREE_FEATURES})
+    points = VectorAssembler(inputCols=[f"_{c}" for c in TREE_FEATURES], outputCol="features").transform(known)
+    tree = DecisionTreeRegressor(labelCol="mpg", maxDepth=TREE_DEPTH, maxBins=TREE_BINS, impurity="variance", seed=42)
+    model = tree.fit(points.where(F.col("split") == "train"))
+    found = model.transform(points.where(F.col("split") == "test"))
+    return found.select("line_no", F.col("mpg").alias("actual"), F.col("prediction").alias("predicted")), model
 
 
 def mpg_tree_regression(spark: SparkSession, root: str) -> DataFrame:
     """Predicted fuel economy of test cars from a depth-5 regression tree; depth and node
     count are written beside the predictions."""
-    cars = _complete_split(spark, root)
-    model = _tree_model(cars.where(F.col("split") == "train"))
-    tree = model.stages[-1]
+    found, tree = _tree_predictions(_complete_split(spark, root))
     out = new_work_dir(spark, "mpg-tree")
     spark.createDataFrame([(tree.depth, tree.numNodes)], "depth int, num_nodes int").write.parquet(f"{out}/summary")
-    return model.transform(cars.where(F.col("split") == "test")).select(
-        "line_no", F.col("mpg").alias("actual"), F.col("prediction").alias("predicted")
-    )
+    return found
 
 
 def mpg_regression_job(spark: SparkSession, root: str) -> DataFrame:
     """Linear one-hot model by decayed descent and a regression tree; test mse and mae of each."""
-    cars = _complete_split(spark, root)
+    cars = materialize(_complete_split(spark, root), spark, "cars")
     index = materialize(features.category_index(cars, CATEGORICAL), spark, "category-index")
-    encoded = materialize(features.one_hot_features(cars, index, CATEGORICAL, NUMERIC, "mpg").join(
-        cars.select("line_no", "split"), "line_no"
-    ), spark, "mpg-features")
+    encoded = materialize(with_split(features.one_hot_features(cars, index, CATEGORICAL, NUMERIC, "mpg")), spark, "mpg-features")
     first = encoded.select("size").first()
     size = first["size"] if first else 0
     train = encoded.where(F.col("split") == "train")
-    m = regression.sparse_moments(train, "indices", "values", "label", size)
     t0 = time.time()
-    run = regression.decayed_descent(m, HP_STEP, HP_MAX_ITERATIONS)
+    run = regression.decayed_descent(regression.SparseRows(train, size), HP_STEP, HP_MAX_ITERATIONS)
     fit_seconds = time.time() - t0
     dot = regression.sparse_dot_udf(run.final)
     linear = encoded.where(F.col("split") == "test").select(
         F.lit("linear").alias("model"), dot("indices", "values").alias("p"), F.col("label").alias("y")
     )
-    model = _tree_model(cars.where(F.col("split") == "train"))
-    tree = model.stages[-1]
+    found, tree = _tree_predictions(cars)
     out = new_work_dir(spark, "mpg-models")
     spark.createDataFrame(
         [("linear", run.iterations, None, None, fit_seconds), ("tree", None, tree.depth, tree.numNodes, None)],
         "model string, iterations int, depth int, num_nodes int, fit_seconds double",
     ).write.parquet(f"{out}/summary")
-    tree_preds = model.transform(cars.where(F.col("split") == "test")).select(
-        F.lit("tree").alias("model"), F.col("prediction").alias("p"), F.col("mpg").alias("y")
-    )
+    tree_preds = found.select(F.lit("tree").alias("model"), F.col("predicted").alias("p"), F.col("actual").alias("y"))
     err = F.col("p") - F.col("y")
     return linear.unionByName(tree_preds).groupBy("model").agg(
         F.count(F.lit(1)).alias("n_test"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae")
@@ -309,6 +329,25 @@ HP_DESCENT_CTE = _descent_cte("1e-6", HP_MAX_ITERATIONS)
 LINREG_DECAYED_GD_SQL = f"""WITH RECURSIVE {HP_DESCENT_CTE}
 SELECT iterations::INTEGER AS iterations, w AS weight, n::BIGINT AS n_train FROM fit, mom"""
 
+SWEEP_PENALTY_INTERCEPT_SQL = f"""WITH RECURSIVE {CARS_SQL_CTE},
+hp AS (SELECT *, {HASH_BUCKET_SQL} < 20 AS test FROM cars WHERE displacement IS NOT NULL AND horsepower IS NOT NULL),
+mom AS (SELECT avg(displacement * displacement) AS sxx, avg(displacement) AS sx, avg(displacement * horsepower) AS sxy, avg(horsepower) AS sy FROM hp WHERE NOT test),
+gd(penalty, intercept, t, w, b, done) AS (
+  SELECT penalty::DOUBLE, intercept, 0, 0.0::DOUBLE, 0.0::DOUBLE, false
+  FROM unnest({PENALTIES}) AS p(penalty), unnest([false, true]) AS i(intercept)
+  UNION ALL
+  SELECT penalty, intercept, t + 1, nw, nb, t >= 1 AND sqrt((nw - w) ** 2 + (nb - b) ** 2) < 0.001 * greatest(sqrt(nw ** 2 + nb ** 2), 1.0)
+  FROM (SELECT g.*, w * (1 - eta * penalty) - eta * (w * sxx + b * sx - sxy) AS nw,
+          CASE WHEN intercept THEN b * (1 - eta * penalty) - eta * (w * sx + b - sy) ELSE 0.0 END AS nb
+        FROM (SELECT *, {HP_STEP} / sqrt(t + 1) AS eta FROM gd) g, mom)
+  WHERE NOT done AND t < {HP_MAX_ITERATIONS}
+),
+fit AS (SELECT penalty, intercept, max(t) AS iterations, arg_max(w, t) AS weight, arg_max(b, t) AS bias FROM gd GROUP BY penalty, intercept)
+SELECT penalty, intercept, iterations::INTEGER AS iterations, weight, bias,
+  CASE WHEN bool_or(p <= -1) THEN NULL ELSE sqrt(avg(pow(ln(greatest(p, -0.999) + 1) - ln(horsepower + 1), 2))) END AS rmsle, bool_or(p <= -1) AS diverged
+FROM (SELECT fit.*, horsepower, fit.weight * displacement + bias AS p FROM fit, hp WHERE test)
+GROUP BY ALL"""
+
 REGRESSION_METRICS_SQL = f"""WITH RECURSIVE {HP_DESCENT_CTE},
 p AS (SELECT w * displacement AS p, horsepower AS y FROM hp, fit WHERE split = 'test')
 SELECT count(*)::BIGINT AS n_test, avg((p - y) * (p - y)) AS mse, avg(abs(p - y)) AS mae,
