@@ -64,7 +64,7 @@ def word_sense_counts(words: DataFrame, synsets: DataFrame) -> DataFrame:
 def synonym_lists(words: DataFrame, synsets: DataFrame) -> DataFrame:
     """(word, synset_id, lemmas): each sense of each known word with its lemma list as stored."""
     index = lemma_index(synsets).join(synsets.select("synset_id", "lemmas"), "synset_id")
-    return words.select("word").join(bounded_broadcast(index, LEXICON_BROADCAST_ROWS), "word").select(
+    return words.select("word").join(index, "word").select(
         "word", "synset_id", "lemmas"
     )
 
@@ -76,6 +76,6 @@ def hyponym_lists(words: DataFrame, synsets: DataFrame) -> DataFrame:
         synsets.select(F.col("synset_id").alias("hyponym_id"), "lemmas"), "hyponym_id"
     ).select("synset_id", F.col("pos").cast("int").alias("pos"), "hyponym_id", "lemmas")
     index = lemma_index(synsets).join(hyps, "synset_id")
-    return words.select("word").join(bounded_broadcast(index, LEXICON_BROADCAST_ROWS), "word").select(
+    return words.select("word").join(index, "word").select(
         "word", "synset_id", "pos", "hyponym_id", "lemmas"
     )

@@ -16,31 +16,26 @@ from cinelytics.session import materialize
 DEFAULT_BLOCK = 1 << 14
 
 
-def prefix_offsets(df: DataFrame, order_col: str, count_col: str, out_col: str = "offset",
+def prefix_offsets(df: DataFrame, order_col: str, count_col: str | list[str], out_col: str | list[str] = "offset",
                    segment_cols: tuple[str, ...] = (), block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Adds ``out_col``: the sum of ``count_col`` over earlier rows of the same segment.
 
-    Rows are ordered by ``order_col`` (a whole number, unique within a segment). The
-    result is exact and independent of partitioning.
+    Several counts may be summed together. Rows are ordered by ``order_col`` (a whole number, unique within a segment).
+    The result is exact and independent of partitioning.
     """
+    counts, outs = ([x] if isinstance(x, str) else x for x in (count_col, out_col))
     seg = list(segment_cols)
-    blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    with_blk = df.withColumn("_blk", blk)
-
-    block_sums = with_blk.groupBy(*seg, "_blk").agg(F.sum(count_col).alias("_bsum"))
-    seg_window = Window.partitionBy(*[F.col(c) for c in seg] or [F.lit(0)]).orderBy("_blk")
-    block_offsets = block_sums.select(
-        *seg, "_blk",
-        F.coalesce(F.sum("_bsum").over(seg_window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("long").alias("_boff"),
-    )
-    in_block = Window.partitionBy(*seg, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = with_blk.withColumn("_woff", F.coalesce(F.sum(count_col).over(in_block), F.lit(0)).cast("long"))
-    return (
-        within.join(block_offsets, [*seg, "_blk"])
-        .withColumn(out_col, F.col("_boff") + F.col("_woff"))
-        .drop("_blk", "_boff", "_woff")
-    )
+    with_blk = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+
+    def before(sums: str, *partition: str) -> Column:
+        window = Window.partitionBy(*partition or [F.lit(0)]).orderBy("_blk" if sums.startswith("_bsum") else order_col)
+        return F.coalesce(F.sum(sums).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
+
+    block_sums = with_blk.groupBy(*seg, "_blk").agg(*[F.sum(c).alias(f"_bsum{i}") for i, c in enumerate(counts)])
+    block_offsets = block_sums.select(*seg, "_blk", *[before(f"_bsum{i}", *seg).alias(f"_boff{i}") for i in range(len(counts))])
+    within = with_blk.withColumns({f"_woff{i}": before(c, *seg, "_blk") for i, c in enumerate(counts)})
+    joined = within.join(block_offsets, [*seg, "_blk"])
+    return joined.select(*df.columns, *[(F.col(f"_boff{i}") + F.col(f"_woff{i}")).alias(out) for i, out in enumerate(outs)])
 
 
 def sorted_ranges(df: DataFrame, keys: list[str | Column]) -> DataFrame:

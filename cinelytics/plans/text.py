@@ -177,6 +177,13 @@ def term_frequency(spark: SparkSession, root: str) -> DataFrame:
     return documents.term_frequency(current_lines(spark, root))
 
 
+def article_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each article apart, by how often it uses them and how few articles do."""
+    counts = documents.word_counts(current_lines(spark, root))
+    n_docs = article_lines(spark, root).select("doc_id").distinct().count()
+    return documents.keywords(counts, corpus.stop_words(stopwords(spark, root)), n_docs)
+
+
 def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
     """Share of each modal verb among an article's tokens, with the most and least used."""
     return documents.term_share_report(current_lines(spark, root), MODAL_VERBS)
@@ -184,8 +191,7 @@ def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_concordance(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of the keyword with fixed-width left and right context."""
-    tokens = materialize(documents.positioned_tokens(stored_current_lines(spark, root)), spark, "article-tokens")
-    return documents.concordance(tokens, CONCORDANCE_KEYWORD, CONCORDANCE_WIDTH)
+    return documents.concordance(current_lines(spark, root), CONCORDANCE_KEYWORD, CONCORDANCE_WIDTH)
 
 
 # ---------------------------------------------------------------------------------
@@ -322,6 +328,20 @@ counts AS (SELECT doc_id, lower(token) AS word, count(*) AS n FROM wtok GROUP BY
 SELECT doc_id, word, n::BIGINT AS n, n / sum(n) OVER (PARTITION BY doc_id) AS freq FROM counts
 """
 
+ARTICLE_KEYWORDS_SQL = f"""
+WITH {WORD_TOKENS_CTE},
+counts AS (
+  SELECT doc_id, lower(token) AS word, count(*) AS n FROM wtok
+  WHERE regexp_full_match(token, '[\\p{{L}}\\p{{N}}_]+') AND lower(token) NOT IN (SELECT word FROM stops) GROUP BY doc_id, lower(token)
+),
+docs AS (SELECT word, count(*) AS docs FROM counts GROUP BY word),
+scored AS (
+  SELECT doc_id, word, n, docs, n * ln(((SELECT count(DISTINCT doc_id) FROM article_lines) + 1) / (docs + 1)) AS score FROM counts JOIN docs USING (word)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, word) AS rank FROM scored)
+SELECT doc_id, rank::INTEGER AS rank, word, n, docs, score FROM ranked WHERE rank <= 10
+"""
+
 MODAL_VERB_REPORT_SQL = f"""
 WITH {WORD_TOKENS_CTE},
 docs AS (SELECT DISTINCT doc_id FROM cur),

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,12 +140,31 @@ def test_positions_continue_across_lines_and_skip_blank_lines(spark):
 def test_concordance_at_first_and_last_position(spark):
     words = " ".join(f"w{i}" for i in range(40))
     d = _deliveries(spark, [(1, 1, "wiki", "Could " + words + " could", T0)])
-    tokens = documents.positioned_tokens(lines.current_lines(d))
-    got = {r.pos: r for r in documents.concordance(tokens, "could", 36).collect()}
+    got = {r.pos: r for r in documents.concordance(lines.current_lines(d), "could", 36).collect()}
     assert got[0].left == "" and got[0].right == words[:36]
     assert got[41].right == "" and got[41].left == words[-36:]
 
 
+def test_concordance_takes_context_from_as_many_lines_as_it_needs(spark):
+    rng = random.Random(6)
+    texts = {(doc, 3 * i): " ".join(rng.choices(["could", "a", "b!", "", "longer,words"], [1, 6, 2, 3, 1], k=rng.choice([0, 1, 1, 2, 9]))) for doc in (1, 2) for i in range(120)}
+    current = lines.current_lines(_deliveries(spark, [(doc, n, "wiki", text, T0) for (doc, n), text in texts.items()]))
+    expected = set()
+    for doc in (1, 2):
+        words = [w for n in range(120) for w in re.findall(r"\w+|[^\w\s]+", texts[doc, 3 * n])]
+        expected |= {(doc, i, w, " ".join(words[:i])[-12:], " ".join(words[i + 1:])[:12]) for i, w in enumerate(words) if w == "could"}
+    assert len(expected) > 20 and {tuple(r) for r in documents.concordance(current, "COULD", 12).collect()} == expected
+
+
+def test_keywords_break_near_ties_by_word(spark):
+    # "b" occurs twice in one of three articles and "a" as often, "c" is everywhere, "-" is no word and "the" a stop word.
+    rows = [(1, "a", 2), (1, "b", 2), (1, "c", 9), (1, "-", 9), (1, "the", 9), (2, "c", 1), (3, "c", 1), (3, "d", 1)]
+    found = documents.keywords(spark.createDataFrame(rows, "doc_id long, word string, n long"), _stops(spark, ["the"]), 3, k=2).collect()
+    assert sorted((r["doc_id"], r["rank"], r["word"], r["docs"], round(r["score"], 6)) for r in found) == [
+        (1, 1, "a", 1, round(2 * math.log(2), 6)), (1, 2, "b", 1, round(2 * math.log(2), 6)), (2, 1, "c", 3, 0.0),
+        (3, 1, "d", 1, round(math.log(2), 6)), (3, 2, "c", 3, 0.0)]
+
+
 def test_term_shares_round_half_away_from_zero_and_pick_earlier_term(spark):
     d = _deliveries(spark, [(1, 1, "wiki", "can " + "x " * 7 + "may", T0), (2, 1, "wiki", " ", T0)])
     rows = {r.doc_id: r for r in documents.term_share_report(lines.current_lines(d), ["can", "could", "may"]).collect()}
