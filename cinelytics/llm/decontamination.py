@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents by a prefix-filtered set join.
 
 A window of benchmark words can only occur in a document that holds every shingle of the window. So each
-window is looked up by the one of its shingles that is rarest in the documents; where that shingle occurs,
-the words around it are compared with the item, as far as one window reaches.
+different window is kept once, under the one of its shingles that is rarest in the documents. Where that shingle
+occurs, the words around it are looked up whole, once for each place that the shingle has in a window.
 """
 
 from __future__ import annotations
@@ -33,25 +33,32 @@ def _shingles(words: list[bytes], n: int) -> Iterator[tuple[bytes, ...]]:
 
 
 class BenchmarkIndex:
-    """The windows of some benchmark items, by the rarest shingle of each."""
+    """The different windows of some benchmark items, by the rarest shingle of each."""
 
     def __init__(self, items: list[tuple[str, bytes | None]], window: int, shingle: int) -> None:
-        self.items = [(name, words) for name, text in items if (words := _words(text))]
+        texts = [(name, words) for name, text in items if (words := _words(text))]
         self.window, self.shingle = window, shingle
-        self.lengths = sorted({min(shingle, len(words)) for _, words in self.items})
-        self.shingles = {s for _, words in self.items for s in _shingles(words, min(shingle, len(words)))}
+        self.names = [name for name, _ in texts]
+        self.lengths = sorted({min(shingle, len(words)) for _, words in texts})
+        self.shingles = {s for _, words in texts for s in _shingles(words, min(shingle, len(words)))}
+        owners = defaultdict(dict)  # keeps the items of a window in order and once
+        for k, (_, words) in enumerate(texts):
+            for w in _shingles(words, min(window, len(words))):
+                owners[w][k] = None
+        #: Lists of items that share windows, and the list of each window.
+        groups: dict[tuple[int, ...], int] = {}
+        self.windows = {w: groups.setdefault(tuple(own), len(groups)) for w, own in owners.items()}
+        self.groups = list(groups)
+        #: For each rarest shingle, its places in windows, with the number of words of those windows.
         self.places: dict[tuple[bytes, ...], list[tuple[int, int]]] = {}
 
     def rank(self, counts: dict[tuple[bytes, ...], int]) -> None:
-        """Keeps, for each window, the place in its item of the shingle that ``counts`` has least often."""
+        """Files each window under the shingle that ``counts`` has least often."""
         places = defaultdict(set)
-        for k, (_, words) in enumerate(self.items):
-            n = min(self.shingle, len(words))
-            own = list(_shingles(words, n))
-            width = min(self.window, len(words)) - n + 1
-            for start in range(len(own) - width + 1):
-                at = min(range(start, start + width), key=lambda i: (counts.get(own[i], 0), own[i], i))
-                places[own[at]].add((k, at))
+        for w in self.windows:
+            own = list(_shingles(w, min(self.shingle, len(w))))
+            at = min(range(len(own)), key=lambda i: (counts.get(own[i], 0), own[i], i))
+            places[own[at]].add((at, len(w)))
         self.places = {s: sorted(at) for s, at in places.items()}
         self.shingles = set()
 
@@ -64,21 +71,15 @@ class BenchmarkIndex:
             words = kept + words
             for n in self.lengths:
                 for i in [i for i, s in enumerate(_shingles(words, n)) if s in places]:
-                    for k, at in places[tuple(words[i:i + n])]:
-                        name, item = self.items[k]
-                        if min(self.shingle, len(item)) != n:
-                            continue
-                        width = min(self.window, len(item))
-                        left, right = 0, n
-                        while left < min(i, at, width - n) and words[i - left - 1] == item[at - left - 1]:
-                            left += 1
-                        while right < min(len(words) - i, len(item) - at, width) and words[i + right] == item[at + right]:
-                            right += 1
-                        if left + right >= width:
-                            spans.append((base + i - left, base + i + right))
-                            found.add(name)
+                    for at, width in places[tuple(words[i:i + n])]:
+                        first = i - at
+                        inside = 0 <= first <= len(words) - width
+                        group = self.windows.get(tuple(words[first:first + width])) if inside else None
+                        if group is not None:
+                            spans.append((base + first, base + first + width))
+                            found.add(group)
             kept = words[max(0, len(words) - self.window + 1):]
-        return total, spans, found
+        return total, spans, {self.names[k] for group in found for k in self.groups[group]}
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

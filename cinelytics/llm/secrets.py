@@ -27,33 +27,49 @@ class Rule(NamedTuple):
     least: int = 1
 
 
-#: A private key from its BEGIN line through its END line. Without an END line before the next BEGIN, it goes on through
-#: header lines and runs of 20 or more Base64 characters, and then one shorter line and a checksum. Line ends may be
-#: written as \\n. Possessive repeats keep the search linear and off the stack.
+#: A private key from its BEGIN line through its END line, unless words of prose or another BEGIN or END line come first.
+#: Then it goes on through header lines and runs of 20 or more Base64 characters, and then one shorter line and a
+#: checksum. Line ends may be written as \\n. Possessive repeats keep the search linear and off the stack.
 _GLUE = r"(?:\\++[nrt]|[\s\"'`,;+>#*/|])"
 _HEADER = r"(?:Proc-Type: [0-9A-Z,]++|DEK-Info: [0-9A-Z-]++,[0-9A-Fa-f]++|[A-Z][A-Za-z-]*+: [^\n\\]*+)"
 _LINE_END = r"[\x20\t\r\"'`,;+]*+(?:\n|\\++[nr]|\z)"
 PRIVATE_KEY = (
     r"-{4,}+ ?BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)? ?-{4,}+"
-    r"(?:(?:[^-]++|-{1,3}+(?!-)|-{4,}+(?! ?(?:BEGIN|END) ))*+-{4,}+ ?END [A-Z0-9 ]*+-*+"
+    r"(?:(?:[^\x20-]++|\x20(?![a-z]{1,20} [a-z]{1,20}\b)|-{1,3}+(?!-)|-{4,}+(?! ?(?:BEGIN|END) ))*+-{4,}+ ?END (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)? ?-*+"
     rf"|(?:{_GLUE}*+{_HEADER})*+(?:{_GLUE}++[A-Za-z0-9+/=]{{20,}}+)++(?:{_LINE_END}{_GLUE}*+[A-Za-z0-9+/=]++(?={_LINE_END}))?+(?:{_GLUE}++=[A-Za-z0-9+/]{{4}})?+"
     rf"|{_LINE_END}{_GLUE}*+[A-Za-z0-9+/=]++(?={_LINE_END}))?+")
 
+#: Settings whose names hold more than the words of the first rule, such as aws_secret_access_key or pwd, and what may follow them.
+_SETTING = (r"(?:pwd|passphrase|(?:password|passwd|secret|token|api_?key)[_-][a-z0-9_-]{1,40}|(?:access|account|auth|encryption|master|private|shared|signing)[_-]?key)"
+            r"[\"']?\x20*+(?:=>|[:=])\x20*+")
+#: Quoted values need no digit, as prose has none there. Others do, so that "pwd: required" isn't one.
+_SETTING_VALUE = r"(?:\"[^\"\s]{8,}+\"|'[^'\s]{8,}+'|(?![\"'])(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{8,}+)"
+#: Quoted passwords with characters that the first rule doesn't take.
+_QUOTED = "|".join(rf"{q}(?=[A-Za-z0-9+/_.=-]*+[^A-Za-z0-9+/_.=\s{q}-])[^{q}\s]{{8,}}+{q}" for q in "\"'")
+
 #: In the order in which findings with the same start are listed.
 RULES = (
     Rule("assign", 1, r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
          r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
     Rule("access", 1, "AKIA", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", 1, r"[0-9a-f]{16}", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", 2, "PRIVATE KEY", PRIVATE_KEY),
+    Rule("private_key", 3, "PRIVATE KEY", PRIVATE_KEY),
     Rule("github", 1, r"gh[oprsu]_", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", 1, "xox", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", 1, "AIza", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", 1, "k_live_", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", 1, "eyJ", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_password", 2, "://", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/:@]++@", 0, 1),
+    Rule("url_password", 3, "://", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*+:[^\s/:@]++@", 0, 1),
+    Rule("github_fine", 1, "github_pat_", r"github_pat_[A-Za-z0-9_]{22,}+"),
+    Rule("model_key", 1, "sk-", r"(?<![A-Za-z0-9])sk-(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+"),
+    Rule("setting", 1, r"(?i)pwd|passphrase|secret|token|passw|key", rf"(?i)(?<![a-z]){_SETTING}{_SETTING_VALUE}"),
+    Rule("quoted_password", 1, r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']",
+         rf"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+(?:{_QUOTED})"),
 )
 
+#: Over so many tasks the rows of one text are spread when its findings are joined to them.
+COPIES = 16
+
 FINDINGS = "array<struct<start:int,stop:int,kind:string>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
@@ -127,10 +143,11 @@ def with_secrets(spark: SparkSession, versions: DataFrame, ledger_path: str, tex
     findings. Repeated rows all get theirs. A column already called ``out_col`` is replaced.
     """
     scan_new_blobs(spark, versions, ledger_path, text_col, rules)
-    key, found = hidden("blob"), hidden("findings")
-    findings = findings_by_blob(spark, ledger_path, rules).toDF(key, found)
-    rows = versions.drop(out_col).withColumn(key, blob_id(F.col(text_col))).join(findings, key, "left")
-    return rows.withColumn(out_col, F.coalesce(found, F.array().cast(FINDINGS))).drop(key, found)
+    key, found, copy = hidden("blob"), hidden("findings"), hidden("copy")
+    findings = findings_by_blob(spark, ledger_path, rules).toDF(key, found).withColumn(copy, F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    rows = versions.drop(out_col).withColumn(key, blob_id(F.col(text_col))).withColumn(copy, F.spark_partition_id() % COPIES)
+    rows = rows.join(findings, [key, copy], "left")
+    return rows.withColumn(out_col, F.coalesce(found, F.array().cast(FINDINGS))).drop(key, found, copy)
 
 
 def redacted(text: Column, findings: Column) -> Column:
