@@ -20,22 +20,24 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose every place is reported, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licenses: label, keyword, and the names it goes by, as patterns over lower-case words.
+#: Licenses: label, keyword, and the names it goes by, as patterns over lower-case words. Names that also mean
+#: something else, such as a program, are only taken with the word license.
 LICENSES = [
     ("0bsd", "bsd", r"0bsd|zero clause bsd|bsd 0 clause"),
     ("afl-3.0", "academic", r"academic free license( (version|v))?( v?3( 0)?)?"),
     ("agpl-3.0", "affero", r"(gnu )?affero general public license( (version|v))?( v?3( 0)?)?"),
     ("apache-1.1", "apache", r"apache (software )?license( (version|v))? v?1 1"),
-    ("apache-2.0", "apache", r"apache (software )?(license )?((version|v) )?v?2( 0)?( license)?"),
+    ("apache-2.0", "apache", r"apache (software )?license ((version|v) )?v?2( 0)?|apache ((version|v) )?v?2( 0)? (software )?license"),
     ("artistic-2.0", "artistic", r"artistic license( (version|v))?( v?2( 0)?)?"),
     ("beerware", "beer", r"beer ?ware license"),
     ("blueoak-1.0.0", "blue", r"blue oak model license( 1 0 0)?"),
-    ("bsd-2-clause", "bsd", r"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)( license)?"),
+    ("bsd", "bsd", r"bsd (style )?license"),
+    ("bsd-2-clause", "bsd", r"freebsd license|(simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)( license)?"),
     ("bsd-3-clause", "bsd", r"(new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd|three clause bsd)( license)?"),
     ("bsd-4-clause", "bsd", r"(original bsd|bsd 4 clause|4 clause bsd)( license)?"),
     ("bsl-1.0", "boost", r"boost software license( (version|v))?( v?1( 0)?)?"),
     ("busl-1.1", "business", r"business source license( (version|v))?( v?1 1)?"),
-    ("cc-by-4.0", "by", r"cc by( 4 0)?( license)?"),
+    ("cc-by-4.0", "by", r"cc by( 4 0)? license|cc by 4 0"),
     ("cc-by-4.0", "attribution", r"creative commons attribution( 4 0)?( international)?( public)?( license)?"),
     ("cc-by-nc-4.0", "nc", r"cc by nc( 4 0)?( license)?"),
     ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution noncommercial( 4 0)?( international)?( license)?"),
@@ -195,7 +197,7 @@ TEXTS = [
     ("gpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public license", 80),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 85),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 85),
-    ("proprietary", "reserved", r"all rights reserved", 40),
+    ("proprietary", "reserved", r"all rights reserved (no part of|(any )?(unauthorized|unauthorised|reproduction|copying|redistribution)|do not (copy|distribute|share))", 40),
     ("proprietary", "confidential", r"confidential and proprietary", 50),
     ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain", 85),
     ("zlib", "altered", r"altered source versions must be plainly marked as such", 80),
