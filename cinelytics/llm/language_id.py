@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Texts of each language that are used for training, at most.
+from cinelytics.llm.words import hidden
+
+#: Texts of each language that are used for training, at most, and the bytes that each may have.
 SAMPLE_ROWS = 1_000
+SAMPLE_TEXT_BYTES = 1 << 17
 BIN_BITS = 16
 UNKNOWN = "und"
 #: A text is ambiguous if the best language's share of the score is below this.
@@ -113,18 +116,22 @@ def train(texts: dict[str, list[bytes]]) -> LanguageModel:
 
 
 def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Trains on at most ``sample_rows`` texts of each language, chosen by a hash of their ids.
+                  sample_rows: int = SAMPLE_ROWS, text_bytes: int = SAMPLE_TEXT_BYTES) -> LanguageModel:
+    """Trains on at most ``sample_rows`` texts of each language, chosen by a hash of their ids (ties by id).
 
-    Rows without a language or a text are not used. Only ids are ranked; the chosen texts are then fetched.
+    Rows without a language or an id are not used, nor are texts without a letter and those of more than ``text_bytes``
+    bytes. A repeated document counts once. Each task thins the languages before their ids are ranked, and only the
+    chosen texts are fetched. There are few languages, so their shares are broadcast.
     """
-    rows = documents.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_chosen"), F.col(lang_col).alias("_lang"))
-    share = rows.groupBy("_lang").agg((2.0 * sample_rows / F.count("*")).alias("_share"))  # leaves few rows to rank
-    some = rows.join(share, "_lang").where(F.pmod(F.xxhash64("_chosen"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
-    ranked = some.withColumn("n", F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_chosen"), "_chosen"))).where(F.col("n") <= sample_rows)
-    chosen = ranked.select("_chosen").distinct()
-    rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen")).select(
+    key, name = hidden("chosen"), hidden("language")
+    rows = documents.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias(key), F.col(lang_col).alias(name))
+    share = rows.groupBy(name).agg((2.0 * sample_rows / F.count("*")).alias("share"))  # leaves few rows to rank
+    some = rows.join(F.broadcast(share), name).where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    ranked = some.withColumn("n", F.row_number().over(Window.partitionBy(name).orderBy(F.xxhash64(key), key))).where(F.col("n") <= sample_rows)
+    chosen = ranked.select(key).distinct()
+    rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col(key)).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    rows = rows.where(F.octet_length("text") <= text_bytes).dropDuplicates(["id"])
     texts: dict[str, list[bytes]] = {}
     for r in sorted(rows.collect(), key=lambda r: r["id"]):
         if r["lang"] is not None and has_letter(r["text"]):
@@ -135,7 +142,7 @@ def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 def language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """Language, score, runner-up and ambiguity of a string column, from its whole texts.
 
-    Null texts and those without a letter are ``und`` with score 0.
+    Null texts and those without a letter are ``und`` with score 0. Of equally near languages, the first by name wins.
     """
     shared = spark.sparkContext.broadcast(tuple(model))
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("second", pa.string()), ("ambiguous", pa.bool_())])

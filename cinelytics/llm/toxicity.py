@@ -1,12 +1,14 @@
 """Toxicity by compression distance: windows of a text are compressed with two zstandard dictionaries.
 
-The ordinary dictionary is trained on ordinary text. The toxic one has the same content and, in front of it, the
-words that toxic texts use in many contexts and ordinary texts hardly. A window that the toxic dictionary
-compresses better speaks for toxicity; a logistic model, fitted on labelled texts, weighs a text's windows.
+One dictionary is trained on ordinary text, the other on those passages of toxic texts whose words ordinary texts
+hardly use. Toxic texts are ordinary prose for the rest, so the toxic dictionary also has the content of the ordinary
+one. A window that it compresses better speaks for toxicity; a logistic model, fitted on labelled texts, weighs a
+text's windows.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -18,8 +20,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled texts of each class that are used for training, at most.
+from cinelytics.llm.words import hidden
+
+#: Labelled texts of each class that are used for training, at most, and the bytes that each may have.
 SAMPLE_ROWS = 2_000
+SAMPLE_TEXT_BYTES = 1 << 17
 WINDOW_BYTES = 64
 THRESHOLD = 0.3
 
@@ -27,7 +32,7 @@ THRESHOLD = 0.3
 ANCHOR = b"#0123456789+ABCDEFGHIJKLMNOPQRSTUVWXYZ#"
 #: Rounds in which ordinary windows that the toxic dictionary compresses better are added to both dictionaries.
 ROUNDS = 3
-BASE_BYTES, ADDED_BYTES, MARKED_BYTES = 16_384, 6_000, 16_384
+BASE_BYTES, ADDED_BYTES, TOXIC_BYTES = 16_384, 6_000, 4_096
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SETTINGS = dict(window_log=16, hash_log=16, chain_log=16, search_log=4, min_match=5, target_length=0,
@@ -50,14 +55,14 @@ def windows(text: bytes | None) -> list[bytes]:
 class Dictionaries(NamedTuple):
     """The content of both dictionaries."""
 
-    marked: bytes
+    toxic: bytes
     shared: bytes
 
     def gains(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """For each window of each text, the bytes by which the toxic dictionary compresses it better."""
         toxic, ordinary = (zstandard.ZstdCompressor(
             dict_data=zstandard.ZstdCompressionDict(content + ANCHOR, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=zstandard.ZstdCompressionParameters(**_SETTINGS)).compress for content in (self.marked + self.shared, self.shared))
+            compression_params=zstandard.ZstdCompressionParameters(**_SETTINGS)).compress for content in (self.toxic + self.shared, self.shared))
         out = []
         for text in texts:
             parts = windows(text)
@@ -83,11 +88,24 @@ def _contexts(texts: list[bytes]) -> tuple[Counter, int]:
     return counts, len(seen)
 
 
-def _marked_words(toxic: list[bytes], ordinary: list[bytes], least: int = 5, ratio: float = 8.0) -> list[bytes]:
-    """Words that are at least ``ratio`` times as frequent in toxic texts, the most telling last."""
+def _toxic_passages(toxic: list[bytes], ordinary: list[bytes], least: int = 5, ratio: float = 8.0) -> list[bytes]:
+    """The runs of words in toxic texts that are at least ``ratio`` times as frequent there as in ordinary texts."""
     (a, n_a), (b, n_b) = _contexts(toxic), _contexts(ordinary)
-    lift = {w: (n + 0.5) / (n_a + 1) / ((b[w] + 0.5) / (n_b + 1)) for w, n in a.items() if n >= max(least, len(toxic) // 200)}
-    return sorted((w for w, x in lift.items() if x >= ratio), key=lambda w: (a[w] * math.log(lift[w]), w))
+    telling = {w for w, n in a.items() if n >= max(least, len(toxic) // 200) and (n + 0.5) / (n_a + 1) >= ratio * (b[w] + 0.5) / (n_b + 1)}
+    runs = []
+    for text in toxic:
+        for told, words in itertools.groupby(_WORD.findall(text.lower()), telling.__contains__):
+            if told:
+                runs.append(b" " + b" ".join(words) + b" ")
+    return runs
+
+
+def _trained(samples: list[bytes], size: int) -> bytes:
+    """A dictionary made by the zstandard trainer; with too little text to choose from, the samples themselves."""
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(dict.fromkeys(samples))[:size]
 
 
 class ToxicityModel(NamedTuple):
@@ -108,16 +126,13 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     """Builds both dictionaries and fits the weights. Without texts of both classes, every score is the toxic share."""
     rng = np.random.default_rng(7)
     parts = [w[:-len(ANCHOR)] for t in ordinary for w in windows(t)]
-    try:
-        base = zstandard.train_dictionary(BASE_BYTES, parts[::max(1, len(parts) // 60_000)]).as_bytes()
-    except zstandard.ZstdError:  # too little text to choose from
-        base = b"".join(parts)[:BASE_BYTES]
-    marked = b" " + b" ".join(_marked_words(toxic, ordinary))[-MARKED_BYTES:] + b" "
-    both = Dictionaries(marked, base)
+    base = _trained(parts[::max(1, len(parts) // 60_000)], BASE_BYTES)
+    telling = _trained(_toxic_passages(toxic, ordinary), TOXIC_BYTES)
+    both = Dictionaries(telling, base)
     for _ in range(ROUNDS):
         chosen = [ordinary[i] for i in rng.permutation(len(ordinary))[:SAMPLE_ROWS // 2]]
         hard = [w[:-len(ANCHOR)] for t, g in zip(chosen, both.gains(chosen)) for w, x in zip(windows(t), g) if x >= 2]
-        both = Dictionaries(marked, b"".join(hard[i] for i in rng.permutation(len(hard)))[:ADDED_BYTES] + both.shared)
+        both = Dictionaries(telling, b"".join(hard[i] for i in rng.permutation(len(hard)))[:ADDED_BYTES] + both.shared)
     x = np.array([_features(g) for g in both.gains(toxic + ordinary)], np.float64).reshape(-1, 8)
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     centre, spread = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(8), np.ones(8))
@@ -132,21 +147,23 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Trains on at most ``sample_rows`` texts of each class, chosen by a hash of their ids.
+                 sample_rows: int = SAMPLE_ROWS, text_bytes: int = SAMPLE_TEXT_BYTES) -> ToxicityModel:
+    """Trains on at most ``sample_rows`` texts of each class, chosen by a hash of their ids (ties by id).
 
-    Rows of ``labels`` whose label is neither 0 nor 1, or without a text, are not used. A repeated label row counts once.
+    Rows of ``labels`` whose label is neither 0 nor 1 are not used, nor are empty texts and those of more than
+    ``text_bytes`` bytes. A repeated label row or document counts once.
     """
-    texts = {}
+    texts, key = {}, hidden("chosen")
     for label in (1, 0):
-        chosen = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("_chosen")).distinct().orderBy(F.xxhash64("_chosen"), "_chosen").limit(sample_rows)
-        rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen")).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+        chosen = labels.where(F.col(label_col) == label).select(F.col(id_col).alias(key)).distinct().orderBy(F.xxhash64(key), key).limit(sample_rows)
+        rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col(key)).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+        rows = rows.where(F.octet_length("text") <= text_bytes).dropDuplicates(["id"])
         texts[label] = [bytes(r["text"]) for r in sorted(rows.collect(), key=lambda r: r["id"]) if r["text"]]
     return train(texts[1], texts[0])
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """The score of a string column, from its whole texts."""
+    """The score of a string column, from its whole texts. Null and empty texts have one too; equal texts have equal scores."""
     shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
