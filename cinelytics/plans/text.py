@@ -145,13 +145,13 @@ def document_table(spark: SparkSession, target: str) -> KeyedTable:
 def update_documents(spark: SparkSession, deliveries: DataFrame, target: str) -> None:
     """Merges line deliveries into the tables in ``target``, and replaces the rows of the articles that they belong to.
 
-    Only the parts of those articles are read and rewritten. It may be repeated with the same deliveries after a failure.
+    Only the parts of those articles are read and rewritten, whole: picking articles out of them by a join would bring
+    all lines of a long article into one task. It may be repeated with the same deliveries after a failure.
     """
     stored = KeyedTable(spark, f"{target}/lines", LINE_COLUMNS, part_by=["doc_id"])
     stored.merge(deliveries, newest_lines)
-    changed = deliveries.select("doc_id").distinct()
-    current = stored.read(stored.parts_of(changed)).join(changed, "doc_id", "left_semi")
-    document_table(spark, target).merge(lines.assemble_documents(current), lambda rows, new: replaced(rows, new, ["doc_id"]))
+    articles = lines.assemble_documents(stored.read(stored.parts_of(deliveries)))
+    document_table(spark, target).merge(articles, lambda rows, new: replaced(rows, new, ["doc_id"]))
 
 
 def document_assembly(spark: SparkSession, root: str) -> DataFrame:
