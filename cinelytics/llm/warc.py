@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 #: Payloads shorter than this are always stored, as a revisit record would be no smaller.
 MIN_REVISIT_BYTES = 100
-#: Records of one archive file.
-FILE_RECORDS = 2_000
+#: An archive file is closed once it has this many bytes, so it is larger by one record at most.
+FILE_BYTES = 32_000_000
+#: Bytes unpacked at once. What follows a record in its chunk is copied, so chunks are short.
+CHUNK_BYTES = 16_384
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE = ("url_key string, captured_at string, page_id long, url string, record_type string, payload_bytes long, "
@@ -57,9 +60,30 @@ def capture_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     return page.select(record.alias("record"))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member of its own, without the zero byte that ends it, and the number of its file in the task.
+
+    The last byte is the highest of the record's length, so it is zero below 16 MiB. Longer records are followed by an
+    empty member, which ends in zero too.
+    """
+    written = 0
+    for batch in batches:
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py().encode() + b"\r\n\r\n", 6, mtime=0)
+            if member[-1]:
+                member += gzip.compress(b"", mtime=0)
+            yield pa.RecordBatch.from_arrays([pa.array([written // FILE_BYTES], pa.int64()), pa.array([member[:-1]], pa.binary())], ["volume", "member"])
+            written += len(member)
+
+
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes a column ``record`` to gzipped WARC files of at most ``FILE_RECORDS`` records in the new folder ``path``."""
-    records.select("record").write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    """Writes a column ``record`` to WARC files of about ``FILE_BYTES`` bytes at most in the new folder ``path``.
+
+    Every record is a gzip member, so it can be read from its offset without what stands before it. Spark's text writer
+    stores the members; the separator that it puts behind each is the member's own last byte.
+    """
+    packed = records.select("record").mapInArrow(_packed, "volume long, member binary")
+    packed.select("volume", F.col("member").cast("string")).write.partitionBy("volume").option("lineSep", "\0").text(path)
 
 
 def url_key(url: str) -> str:
@@ -70,23 +94,39 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(labels))}){slash or '/'}{path}"
 
 
+def _members(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """The offset and unpacked bytes of each gzip member."""
+    view, at = memoryview(content), 0
+    while at < len(view):
+        start, unpack, parts = at, zlib.decompressobj(31), []
+        while not unpack.eof:
+            chunk = view[at:at + CHUNK_BYTES]
+            if not chunk:
+                raise ValueError(f"the gzip member at byte {start} has no end")
+            parts.append(unpack.decompress(chunk))
+            at += len(chunk)
+        at -= len(unpack.unused_data)
+        yield start, b"".join(parts)
+
+
 def archive_records(content: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
     """The offset, header fields (lower-case names) and block of each record of a WARC file, gzipped or not.
 
-    Offsets count unpacked bytes.
+    In a gzipped file, the offset is that of the gzip member that holds the record.
     """
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    view, at = memoryview(content), 0
-    while at < len(view):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
-        stop = end + 4 + int(fields["content-length"])
-        yield at, fields, view[end + 4:stop]
-        at = stop + 4
+    gzipped = content[:2] == b"\x1f\x8b"
+    for start, data in _members(content) if gzipped else [(0, content)]:
+        view, at = memoryview(data), 0
+        while at < len(view):
+            offset = start if gzipped else at
+            end = data.index(b"\r\n\r\n", at)
+            version, *lines = data[at:end].decode().split("\r\n")
+            if not version.startswith("WARC/"):
+                raise ValueError(f"no WARC record at byte {offset}")
+            fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
+            stop = end + 4 + int(fields["content-length"])
+            yield offset, fields, view[end + 4:stop]
+            at = stop + 4
 
 
 def _page(record_id: str | None) -> int | None:
@@ -168,9 +208,10 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """The captures in the WARC files at ``path``, in the order of URL key, time and page id over all partitions.
 
     Every file gives a sorted run. Ranges of the whole sort key are dealt to tasks, so one URL may fill several,
-    and each task merges its parts of the runs.
+    and each task merges its parts of the runs. There are as many ranges as files, so that a task holds about as many
+    captures as one file does, however many files there are.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    runs = files.mapInArrow(_captures, CAPTURE)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    runs = files.select("path", "content").mapInArrow(_captures, CAPTURE)
     order = ["url_key", "captured_at", "page_id"]
-    return runs.repartitionByRange(*order).sortWithinPartitions("file", *order).mapInArrow(_merge_partition, CAPTURE)
+    return runs.repartitionByRange(max(1, files.select("path").count()), *order).sortWithinPartitions("file", *order).mapInArrow(_merge_partition, CAPTURE)
