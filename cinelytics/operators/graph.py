@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelytics.functions.text import fold
 from cinelytics.operators.joins import unmatched
 
 NODE_COLUMNS = ["label", "name", "title", "year"]
@@ -123,6 +124,52 @@ def unmatched_credits(films: DataFrame, people: DataFrame, acts_in: DataFrame, d
     return unknown(acts_in, "actor", "ACTS_IN", ["title"]).unionByName(unknown(director_of, "director", "DIRECTOR_OF", ["title", "year"]))
 
 
+def _resolved(values: DataFrame, known: DataFrame, out_col: str) -> DataFrame:
+    """Adds ``out_col`` to a column of names: the same name in ``known``, or else the only one that is equal but for case and padding.
+
+    Both tables have one column of that name. Names without such a partner, or with several, are left out.
+    """
+    (name,) = values.columns
+    plain = fold(F.regexp_replace(name, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")).alias("_plain")
+    names = known.where(F.col(name).isNotNull()).distinct()
+    exact = names.withColumn("_exact", F.col(name))
+    alike = names.groupBy(plain).agg(F.min(name).alias("_alike"), F.count("*").alias("_n")).where("_n = 1")
+    found = values.distinct().join(exact, name, "left").select(name, "_exact", plain).join(alike, "_plain", "left")
+    return found.select(name, F.coalesce("_exact", "_alike").alias(out_col)).where(F.col(out_col).isNotNull())
+
+
+def credit_repairs(credits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(type, name, title, year, person, film_title, film_year): the nodes that dropped credits most likely mean.
+
+    ``credits`` has distinct (type, name, title, year). Names and titles may differ from their node by case and padding.
+    An acting credit means every film of its title. A directing credit means the film of its year, or else the one a year
+    before or after, unless there are both.
+    """
+    movies = nodes_of(nodes, "Movie").select(F.col("title").alias("film_title"), F.col("year").alias("film_year"))
+    titles = _resolved(credits.select("title"), nodes_of(nodes, "Movie").select("title"), "film_title")
+
+    def of_known_people(kind: str, label: str) -> DataFrame:
+        rows = credits.where(F.col("type") == kind)
+        return rows.join(_resolved(rows.select("name"), nodes_of(nodes, label), "person"), "name").join(titles, "title")
+
+    acting = of_known_people("ACTS_IN", "Actor").join(movies, "film_title")
+    columns = ["type", "name", "title", "year", "person", "film_title"]
+    near = of_known_people("DIRECTOR_OF", "Director").select(*columns, F.explode(F.array(*[F.col("year") + k for k in (-1, 0, 1)])).alias("film_year"))
+    years = near.join(movies, ["film_title", "film_year"]).groupBy(*columns).agg(F.collect_set("film_year").alias("_years"))
+    film_year = F.when(F.array_contains("_years", F.col("year")), F.col("year")).when(F.size("_years") == 1, F.col("_years")[0])
+    directing = years.withColumn("film_year", film_year).where("film_year IS NOT NULL")
+    return acting.select(*columns, "film_year").unionByName(directing.select(*columns, "film_year"))
+
+
+def repaired_edges(repairs: DataFrame, acts_in: DataFrame, director_of: DataFrame) -> DataFrame:
+    """The edges of all credit rows that ``repairs`` mends, in the columns of the edge table."""
+    rows = acts_in.select(F.lit("ACTS_IN").alias("_type"), F.col("name").alias("_name"), F.col("title").alias("_title"), F.col("year").alias("_year"), "role")
+    rows = rows.unionByName(director_of.select(F.lit("DIRECTOR_OF").alias("_type"), F.col("name").alias("_name"), F.col("title").alias("_title"),
+                                               F.col("year").alias("_year"), F.lit(None).cast("string").alias("role")))
+    same = (F.col("type") == F.col("_type")) & (F.col("name") == F.col("_name")) & (F.col("title") == F.col("_title")) & F.col("year").eqNullSafe(F.col("_year"))
+    return rows.join(repairs, same).select("type", "person", F.col("film_title").alias("title"), F.col("film_year").alias("year"), "role")
+
+
 def _on_films(df: DataFrame, films: DataFrame) -> DataFrame:
     """Rows of ``df`` whose (title, year) is one of ``films``; years match null-safely."""
     cond = (F.col("title") == F.col("_mt")) & F.col("year").eqNullSafe(F.col("_my"))

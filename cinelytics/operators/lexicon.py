@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.text import fold, is_word, word_tokens
 from cinelytics.operators.joins import bounded_broadcast
+from cinelytics.session import materialize
 
 LEXICON_BROADCAST_ROWS = 500_000
 
@@ -79,3 +80,36 @@ def hyponym_lists(words: DataFrame, synsets: DataFrame) -> DataFrame:
     return words.select("word").join(index, "word").select(
         "word", "synset_id", "pos", "hyponym_id", "lemmas"
     )
+
+
+def covered_senses(synsets: DataFrame) -> DataFrame:
+    """(synset_id, covered): each sense with itself and every narrower sense, at any depth.
+
+    Each round joins the pairs found so far with themselves, so the depth that they reach doubles. A sense reached in
+    several ways, or in a circle, is one pair. Ids without a sense lead nowhere.
+    """
+    spark = synsets.sparkSession
+    known = synsets.select(F.col("synset_id").alias("covered"))
+    direct = synsets.select("synset_id", F.explode("hyponym_ids").alias("covered")).join(known, "covered", "left_semi")
+    found = materialize(direct.unionByName(synsets.select("synset_id", F.col("synset_id").alias("covered"))).distinct(), spark, "covered-senses")
+    n, before = found.count(), 0
+    while n > before:
+        further = found.select(F.col("synset_id").alias("middle"), F.col("covered").alias("_covered"))
+        found = found.join(further, F.col("covered") == F.col("middle")).select("synset_id", F.col("_covered").alias("covered"))
+        found = materialize(found.distinct(), spark, "covered-senses")
+        n, before = found.count(), n
+    return found
+
+
+def concept_mentions(words: DataFrame, synsets: DataFrame) -> DataFrame:
+    """(synset_id, n_concepts, n_words, n): how often texts use the words of each sense and of all narrower ones.
+
+    ``words`` has (word, n). A word counts once for a sense, however many of the senses that it covers hold it.
+    """
+    covered = covered_senses(synsets)
+    used = lemma_index(synsets).join(words, "word").withColumnRenamed("synset_id", "covered")
+    mentions = covered.join(used, "covered").select("synset_id", "word", "n").distinct()
+    counts = mentions.groupBy("synset_id").agg(F.count("*").alias("n_words"), F.sum("n").alias("n"))
+    sizes = covered.groupBy("synset_id").agg(F.count("*").alias("n_concepts"))
+    return sizes.join(counts, "synset_id", "left").select(
+        "synset_id", "n_concepts", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n", F.lit(0)).alias("n"))

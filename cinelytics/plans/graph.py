@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import graph
-from cinelytics.session import new_work_dir
+from cinelytics.session import materialize, new_work_dir
 from cinelytics.sources.graph_csv import read_graph_csv, write_graph_csv
 from cinelytics.sources.tables import read_table
 
@@ -36,9 +36,8 @@ def film_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
     return graph.nodes_table(films, people)
 
 
-def film_graph_import(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the graph: writes the vertex table, then the edge table and the counts of
-    credit rows that matched no node; returns the stored edges."""
+def store_graph(spark: SparkSession, root: str) -> str:
+    """Writes the vertex table, the edge table and the counts of credit rows that matched no node to a new folder."""
     films, people, acts_in, director_of = _tables(spark, root)
     out = new_work_dir(spark, "film-graph")
     graph.nodes_table(films, people).write.parquet(f"{out}/vertices")
@@ -46,7 +45,34 @@ def film_graph_import(spark: SparkSession, root: str) -> DataFrame:
     built = graph.build_edges(stored_nodes, acts_in, director_of)
     built.edges.write.partitionBy("type").parquet(f"{out}/edges")
     built.dropped.write.parquet(f"{out}/dropped_credits")
-    return spark.read.parquet(f"{out}/edges").select(*graph.EDGE_COLUMNS)
+    return out
+
+
+def stored_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/edges").select(*graph.EDGE_COLUMNS)
+
+
+def film_graph_import(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the graph, and returns its edges."""
+    return stored_edges(spark, store_graph(spark, root))
+
+
+def repair_graph(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Adds the edges of credits that the import dropped to the graph in ``folder``, where their person and film can be told.
+
+    Returns what each such credit was taken to mean.
+    """
+    films, people, acts_in, director_of = _tables(spark, root)
+    credits = graph.unmatched_credits(films, people, acts_in, director_of).select("type", "name", "title", "year")
+    repairs = graph.credit_repairs(materialize(credits, spark, "dropped-credits"), spark.read.parquet(f"{folder}/vertices"))
+    repairs = materialize(repairs, spark, "credit-repairs")
+    graph.repaired_edges(repairs, acts_in, director_of).write.mode("append").partitionBy("type").parquet(f"{folder}/edges")
+    return repairs
+
+
+def film_graph_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Completes the graph with credits whose names or titles differ in case and padding, or whose year is one off."""
+    return repair_graph(spark, root, store_graph(spark, root))
 
 
 def unmatched_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -174,6 +200,35 @@ judged AS (
 SELECT * FROM judged WHERE person_missing OR film_missing
 """
 
+FILM_GRAPH_REPAIR_SQL = f"""
+WITH {GRAPH_CTE},
+dropped AS ({UNMATCHED_CREDITS_SQL}),
+nodes AS (
+  SELECT DISTINCT 'ACTS_IN' AS type, name FROM actors UNION ALL SELECT DISTINCT 'DIRECTOR_OF', name FROM directors
+  UNION ALL SELECT DISTINCT 'title', title FROM movies
+),
+alike AS (
+  SELECT type, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS plain, min(name) AS name FROM nodes GROUP BY ALL HAVING count(*) = 1
+),
+meant AS (
+  SELECT d.type, d.name, d.title, d.year, coalesce(p.name, pa.name) AS person, coalesce(t.name, ta.name) AS film_title
+  FROM dropped d
+  LEFT JOIN nodes p ON p.type = d.type AND p.name = d.name
+  LEFT JOIN alike pa ON pa.type = d.type AND pa.plain = lower(regexp_replace(d.name, '^\\s+|\\s+$', '', 'g'))
+  LEFT JOIN nodes t ON t.type = 'title' AND t.name = d.title
+  LEFT JOIN alike ta ON ta.type = 'title' AND ta.plain = lower(regexp_replace(d.title, '^\\s+|\\s+$', '', 'g'))
+),
+near AS (
+  SELECT d.*, m.year AS film_year, abs(m.year - d.year) AS off, min(abs(m.year - d.year)) OVER w AS best, count(*) OVER w AS n
+  FROM meant d JOIN movies m ON m.title = d.film_title AND m.year BETWEEN d.year - 1 AND d.year + 1
+  WHERE d.type = 'DIRECTOR_OF' AND person IS NOT NULL WINDOW w AS (PARTITION BY d.name, d.title, d.year)
+)
+SELECT d.type, d.name, d.title, d.year, person, film_title, m.year::INTEGER AS film_year
+FROM meant d JOIN movies m ON m.title = d.film_title WHERE d.type = 'ACTS_IN' AND person IS NOT NULL
+UNION ALL
+SELECT type, name, title, year, person, film_title, film_year::INTEGER FROM near WHERE off = 0 OR (best = 1 AND n = 1)
+"""
+
 FILM_GRAPH_EXPORT_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT 'actors' AS file, name, NULL::VARCHAR AS role, NULL::VARCHAR AS title, NULL::INTEGER AS year FROM actors

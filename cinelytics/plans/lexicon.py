@@ -51,6 +51,11 @@ def long_word_lexicon_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def concept_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """How often the articles speak of each sense of the lexicon, by its own words and those of all narrower senses."""
+    return lexicon.concept_mentions(lexicon.article_words(current_lines(spark, root)), synsets(spark, root))
+
+
 def grammar_parse_lines(spark: SparkSession, root: str) -> DataFrame:
     """Article lines the fixed grammar accepts, with their tags and parse trees."""
     return grammar.parse_lines(current_lines(spark, root), grammar.pattern_table(spark))
@@ -119,3 +124,23 @@ FROM top t LEFT JOIN idx i ON i.word = t.word LEFT JOIN sizes z ON z.synset_id =
 LEFT JOIN hyp h ON h.synset_id = i.synset_id
 GROUP BY t.word, t.n, t.rank
 """
+
+CONCEPT_MENTIONS_SQL = f"""
+WITH RECURSIVE {CURRENT_LINES_CTE},
+counts AS (
+  SELECT lower(t) AS word, count(*) AS n
+  FROM (SELECT unnest(regexp_extract_all(line, '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\\p{{N}}_\\s]+')) AS t FROM cur)
+  WHERE regexp_full_match(t, '[\\p{{L}}\\p{{N}}_]+') GROUP BY lower(t)
+),
+narrower AS (SELECT synset_id AS id, unnest(hyponym_ids) AS hyponym_id FROM synsets),
+covered(synset_id, id) AS (
+  SELECT synset_id, synset_id FROM synsets
+  UNION
+  SELECT c.synset_id, h.hyponym_id FROM covered c JOIN narrower h USING (id) JOIN synsets s ON s.synset_id = h.hyponym_id
+),
+held AS (SELECT DISTINCT synset_id AS id, lower(unnest(lemmas)) AS word FROM synsets),
+mentions AS (SELECT DISTINCT synset_id, word, n FROM covered JOIN held USING (id) JOIN counts USING (word)),
+totals AS (SELECT synset_id, count(*) AS n_words, sum(n) AS n FROM mentions GROUP BY synset_id)
+SELECT synset_id, n_concepts::BIGINT AS n_concepts, coalesce(n_words, 0)::BIGINT AS n_words, coalesce(n, 0)::BIGINT AS n
+FROM (SELECT synset_id, count(*) AS n_concepts FROM covered GROUP BY synset_id) LEFT JOIN totals USING (synset_id)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import corpus, documents, lines
+from cinelytics.operators import collocations, corpus, documents, lines
 from cinelytics.session import materialize, new_work_dir
 from cinelytics.sources.keyed_table import KeyedTable, replaced
 from cinelytics.sources.tables import read_table
@@ -189,6 +189,17 @@ def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
     return documents.term_share_report(current_lines(spark, root), MODAL_VERBS)
 
 
+def corpus_term_shares_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each modal verb among all tokens of a source."""
+    return documents.term_shares(current_lines(spark, root), MODAL_VERBS, "source")
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty pairs of neighbouring words in each source that chance explains least, such as names and set phrases."""
+    counts = collocations.word_pair_counts(stored_current_lines(spark, root), corpus.stop_words(stopwords(spark, root)))
+    return collocations.collocations(materialize(counts, spark, "word-pairs"))
+
+
 def keyword_concordance(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of the keyword with fixed-width left and right context."""
     return documents.concordance(current_lines(spark, root), CONCORDANCE_KEYWORD, CONCORDANCE_WIDTH)
@@ -361,6 +372,44 @@ SELECT doc_id,
 FROM c
 """
 
+CORPUS_TERM_SHARES_BY_SOURCE_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+tok AS (SELECT source, regexp_extract_all(lower(line), '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\\p{{N}}_\\s]+') AS toks FROM cur),
+c AS (
+  SELECT source, sum(len(toks)) AS total, {", ".join(f"sum(len(list_filter(toks, lambda t: t = '{t}'))) AS c_{t}" for t in MODAL_VERBS)}
+  FROM tok GROUP BY source
+)
+SELECT source, total::BIGINT AS n_tokens,
+  {", ".join(f"CASE WHEN total > 0 THEN floor((20000 * c_{t} + total) / (2 * total)) / 100.0 END AS {t}" for t in MODAL_VERBS)}
+FROM c
+"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH {WORD_TOKENS_CTE},
+homes AS (SELECT doc_id, arg_min(source, line_no) AS source FROM cur GROUP BY doc_id),
+neighbours AS (SELECT doc_id, lower(token) AS word_1, lower(lead(token) OVER (PARTITION BY doc_id ORDER BY pos)) AS word_2 FROM wtok),
+pairs AS (
+  SELECT source, word_1, word_2, count(*) AS n FROM neighbours JOIN homes USING (doc_id)
+  WHERE regexp_full_match(word_1, '[\\p{{L}}\\p{{N}}_]+') AND regexp_full_match(word_2, '[\\p{{L}}\\p{{N}}_]+')
+    AND word_1 NOT IN (SELECT word FROM stops) AND word_2 NOT IN (SELECT word FROM stops)
+  GROUP BY source, word_1, word_2
+),
+cells AS (
+  SELECT *, (sum(n) OVER (PARTITION BY source, word_1))::DOUBLE AS a, (sum(n) OVER (PARTITION BY source, word_2))::DOUBLE AS b,
+         (sum(n) OVER (PARTITION BY source))::DOUBLE AS t
+  FROM pairs
+),
+scored AS (
+  SELECT *, 2 * (n * ln(n * t / (a * b))
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS score
+  FROM cells WHERE n >= 2 AND n * t > a * b
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY round(score, 7) DESC, word_1, word_2) AS rank FROM scored)
+SELECT source, rank::INTEGER AS rank, word_1, word_2, n::BIGINT AS n, score FROM ranked WHERE rank <= 20
+"""
+
 KEYWORD_CONCORDANCE_SQL = f"""
 WITH {WORD_TOKENS_CTE},
 hits AS (SELECT doc_id, pos, token FROM wtok WHERE lower(token) = '{CONCORDANCE_KEYWORD}'),
