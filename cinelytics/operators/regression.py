@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,20 +78,40 @@ def _pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
 
 
-def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
-    """Moments of dense numeric columns, in one aggregation."""
+def _moment_sums(features: list[str], label: str) -> list[Column]:
     d = len(features)
     xs = [F.col(c).cast("double") for c in features]
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
     aggs += [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(d) for j in range(i, d)]
-    aggs += [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(d)]
-    r = df.agg(*aggs).first()
+    return aggs + [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(d)]
+
+
+def _moments_of(r: Row, d: int) -> Moments:
     n = max(r["n"], 1)
     gram = np.array([[(r[f"g_{min(i, j)}_{max(i, j)}"] or 0.0) / n for j in range(d)] for i in range(d)])
     return Moments(r["n"], gram, np.array([(r[f"b_{i}"] or 0.0) / n for i in range(d)]), (r["yy"] or 0.0) / n)
 
 
+def dense_moments(df: DataFrame, features: list[str], label: str) -> Moments:
+    """Moments of dense numeric columns, in one aggregation."""
+    return _moments_of(df.agg(*_moment_sums(features, label)).first(), len(features))
+
+
+def moments_by_fold(df: DataFrame, features: list[str], label: str, fold: Column, folds: int) -> list[Moments]:
+    """Moments of each of a few folds, numbered from 0, in one aggregation."""
+    rows = {r["fold"]: r for r in df.groupBy(fold.alias("fold")).agg(*_moment_sums(features, label)).collect()}
+    d = len(features)
+    return [_moments_of(rows[k], d) if k in rows else Moments(0, np.zeros((d, d)), np.zeros(d), 0.0) for k in range(folds)]
+
+
+def pooled(parts: list[Moments]) -> Moments:
+    """The moments of several tables taken together."""
+    n = sum(m.n for m in parts)
+    share = [m.n / max(n, 1) for m in parts]
+    return Moments(n, sum(s * m.gram for s, m in zip(share, parts)), sum(s * m.b for s, m in zip(share, parts)), sum(s * m.yy for s, m in zip(share, parts)))
+
+
 @dataclass
 class DescentRun:
     """Weights after every iteration of a gradient descent, and where it stopped."""

@@ -254,7 +254,7 @@ def polynomial_fits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _tree_predictions(cars: DataFrame) -> tuple[DataFrame, DecisionTreeRegressionModel]:
+def tree_predictions(cars: DataFrame) -> tuple[DataFrame, DecisionTreeRegressionModel]:
     """Predicted fuel economy of the test records, and the tree fitted on the training records.
 
     A missing value counts as one less than the column's smallest in training, so that the tree can split it off.
@@ -271,7 +271,7 @@ def _tree_predictions(cars: DataFrame) -> tuple[DataFrame, DecisionTreeRegressio
 def mpg_tree_regression(spark: SparkSession, root: str) -> DataFrame:
     """Predicted fuel economy of test cars from a depth-5 regression tree; depth and node
     count are written beside the predictions."""
-    found, tree = _tree_predictions(_complete_split(spark, root))
+    found, tree = tree_predictions(_complete_split(spark, root))
     out = new_work_dir(spark, "mpg-tree")
     spark.createDataFrame([(tree.depth, tree.numNodes)], "depth int, num_nodes int").write.parquet(f"{out}/summary")
     return found
@@ -292,7 +292,7 @@ def mpg_regression_job(spark: SparkSession, root: str) -> DataFrame:
     linear = encoded.where(F.col("split") == "test").select(
         F.lit("linear").alias("model"), dot("indices", "values").alias("p"), F.col("label").alias("y")
     )
-    found, tree = _tree_predictions(cars)
+    found, tree = tree_predictions(cars)
     out = new_work_dir(spark, "mpg-models")
     spark.createDataFrame(
         [("linear", run.iterations, None, None, fit_seconds), ("tree", None, tree.depth, tree.numNodes, None)],

@@ -109,7 +109,7 @@ def test_tree_splits_off_missing_values(spark):
     rows = [(i, 10.0 + 20 * (i % 2), *[4] * 3, 100.0, 80.0, None if i % 2 else 3000.0 + i, None, "test" if i > 30 else "train") for i in range(40)]
     cars = spark.createDataFrame(rows, "line_no long, mpg double, cylinders int, model_year int, origin int, displacement double, "
                                        "horsepower double, weight double, acceleration double, split string")
-    found, _ = models._tree_predictions(cars)
+    found, _ = models.tree_predictions(cars)
     assert all(r["actual"] == r["predicted"] for r in found.collect()) and found.count() == 9
 
 
