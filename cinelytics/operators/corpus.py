@@ -71,30 +71,32 @@ def top_words(counts: DataFrame, k: int = 10, group_col: str = "source") -> Data
     )
 
 
+def with_presence(spellings: DataFrame) -> DataFrame:
+    """Adds ``n_sources`` to counted spellings: the number of their sources in which the normalised form occurs."""
+    return spellings.join(spellings.groupBy("word").agg(F.count_distinct("source").alias("n_sources")), "word")
+
+
 def spelling_counts(kept: DataFrame, sources: list[str]) -> DataFrame:
-    """(source, token, word, n, n_sources): count of each spelling in the given sources,
-    with the number of those sources in which its normalised form occurs."""
-    counts = (
-        kept.where(F.col("source").isin(sources))
-        .groupBy("source", "token", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    present = counts.groupBy("word").agg(F.count_distinct("source").alias("n_sources"))
-    return counts.join(present, "word")
+    """(source, token, word, n): count of each spelling in the given sources."""
+    return kept.where(F.col("source").isin(sources)).groupBy("source", "token", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _only_in_one(spelled: DataFrame) -> DataFrame:
+    return spelled.where(F.col("n_sources") == 1).select("source", "token", F.col("n").cast("long"))
+
+
+def _in_both(spelled: DataFrame, source_a: str) -> DataFrame:
+    return spelled.where((F.col("n_sources") == 2) & (F.col("source") == source_a)).select("token", F.col("n").cast("long"))
 
 
 def words_only_in_one(kept: DataFrame, source_a: str, source_b: str) -> DataFrame:
     """(source, token, n): spellings of each corpus whose normalised form never occurs in the other."""
-    spelled = spelling_counts(kept, [source_a, source_b])
-    return spelled.where(F.col("n_sources") == 1).select("source", "token", F.col("n").cast("long"))
+    return _only_in_one(with_presence(spelling_counts(kept, [source_a, source_b])))
 
 
 def words_in_both(kept: DataFrame, source_a: str, source_b: str) -> DataFrame:
     """(token, n): spellings of corpus A whose normalised form also occurs in corpus B."""
-    spelled = spelling_counts(kept, [source_a, source_b])
-    return spelled.where((F.col("n_sources") == 2) & (F.col("source") == source_a)).select(
-        "token", F.col("n").cast("long")
-    )
+    return _in_both(with_presence(spelling_counts(kept, [source_a, source_b])), source_a)
 
 
 def joined_word_counts(kept: DataFrame, source_a: str, source_b: str) -> DataFrame:
@@ -151,23 +153,26 @@ def vocabulary_pairs(counts: DataFrame, source_a: str, source_b: str) -> DataFra
 
 @dataclass
 class CorpusReport:
-    """All outputs of a two-corpus comparison."""
+    """All outputs of a two-corpus comparison but the raw counts, which they are made from."""
 
-    raw_counts: DataFrame
     top_words: DataFrame
     only_in_one: DataFrame
     in_both: DataFrame
     joined: DataFrame
 
 
-def compare_corpora(current: DataFrame, stopwords: DataFrame, source_a: str, source_b: str) -> CorpusReport:
-    """Word counts of two corpora joined per word, with top, exclusive and shared lists."""
-    two = current.where(F.col("source").isin(source_a, source_b))
-    kept = kept_tokens(two, stopwords)
+def compare_corpora(raw_counts: DataFrame, stopwords: DataFrame, source_a: str, source_b: str) -> CorpusReport:
+    """Word counts of two corpora joined per word, with top, exclusive and shared lists.
+
+    ``raw_counts`` is a stored table of ``raw_word_counts`` of these corpora, so texts are split once for all outputs.
+    """
+    stops = bounded_broadcast(stop_words(stopwords), STOP_LIST_LIMIT)
+    spellings = raw_counts.select("source", F.col("word").alias("token"), fold("word").alias("word"), "n").join(stops, "word", "left_anti")
+    spelled = with_presence(spellings)
+    in_a, in_b = (F.sum(F.when(F.col("source") == s, F.col("n")).otherwise(0)) for s in (source_a, source_b))
     return CorpusReport(
-        raw_counts=raw_word_counts(two),
-        top_words=top_words(kept.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))),
-        only_in_one=words_only_in_one(kept, source_a, source_b),
-        in_both=words_in_both(kept, source_a, source_b),
-        joined=joined_word_counts(kept, source_a, source_b),
+        top_words=top_words(spellings.groupBy("source", "word").agg(F.sum("n").alias("n"))),
+        only_in_one=_only_in_one(spelled),
+        in_both=_in_both(spelled, source_a),
+        joined=spellings.groupBy("word").agg(in_a.alias("n_a"), in_b.alias("n_b")).where("n_a > 0 AND n_b > 0"),
     )

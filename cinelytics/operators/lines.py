@@ -36,18 +36,20 @@ def delivery_audit(deliveries: DataFrame) -> DataFrame:
     """Per source: rows, distinct lines, exact repeats, revised lines and articles.
 
     Each line key first collapses to one small row (its delivery count, distinct whole
-    rows and distinct texts), so the per-source aggregation sees one row per line.
+    rows and whether its text changed), so the per-source aggregation sees one row per line.
+    Texts are compared by their 64-bit hashes, and only with those of the same line, so no text is shuffled.
     """
+    text = F.xxhash64("line")
     per_line = deliveries.groupBy("source", *LINE_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line", "fetched_at").alias("distinct_rows"),
-        F.count_distinct("line").alias("texts"),
+        F.count_distinct(F.xxhash64("line", "fetched_at")).alias("distinct_rows"),
+        (F.min(text) != F.max(text)).alias("revised"),
     )
     per_doc = per_line.groupBy("source").agg(
         F.sum("rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("n_repeats"),
-        F.count_if(F.col("texts") > 1).alias("n_revised"),
+        F.count_if("revised").alias("n_revised"),
         F.count_distinct("doc_id").alias("n_docs"),
     )
     return per_doc.select(

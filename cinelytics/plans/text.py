@@ -94,12 +94,11 @@ def film_article_word_report(spark: SparkSession, root: str) -> DataFrame:
     are written as Parquet under a fresh folder in the shared checkpoint folder.
     """
     cur = current_lines(spark, root).where(F.col("source").isin(CORPUS_A, CORPUS_B))
-    stored = materialize(cur, spark, "word-report-lines")
-    report = corpus.compare_corpora(stored, stopwords(spark, root), CORPUS_A, CORPUS_B)
     out = new_work_dir(spark, "word-report")
+    corpus.raw_word_counts(cur).write.parquet(f"{out}/raw_counts")
+    report = corpus.compare_corpora(spark.read.parquet(f"{out}/raw_counts"), stopwords(spark, root), CORPUS_A, CORPUS_B)
     report.joined.write.parquet(f"{out}/joined")
     joined = spark.read.parquet(f"{out}/joined")
-    report.raw_counts.write.parquet(f"{out}/raw_counts")
     report.top_words.write.parquet(f"{out}/top_words")
     report.only_in_one.write.parquet(f"{out}/words_only_in_one")
     report.in_both.write.parquet(f"{out}/words_in_both")
