@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.hashing import seeded_hash
@@ -25,10 +25,35 @@ from cinelytics.session import materialize
 STOP_LIST_LIMIT = 1_000_000
 
 
+def _trimmed(word: str) -> Column:
+    return F.regexp_replace(word, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def stop_words(stopwords: DataFrame) -> DataFrame:
     """Distinct normalised stop words: values trimmed of white space and lower-cased."""
-    trimmed = F.regexp_replace(F.col("word"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    return stopwords.select(fold(trimmed).alias("word")).distinct()
+    return stopwords.select(fold(_trimmed("word")).alias("word")).distinct()
+
+
+def faulty_stop_words(stopwords: DataFrame) -> DataFrame:
+    """(word, form, n_listed, repeated, padded, capitalised): stop-list values with one of these faults, and their normalised form."""
+    entries = stopwords.groupBy("word").agg(F.count("*").alias("n_listed")).withColumn("form", fold(_trimmed("word")))
+    of_form = entries.groupBy("form").agg((F.sum("n_listed") > 1).alias("repeated"))
+    found = entries.join(of_form, "form").withColumns({"padded": F.col("word") != _trimmed("word"), "capitalised": F.col("word") != fold("word")})
+    return found.where("repeated OR padded OR capitalised").select("word", "form", "n_listed", "repeated", "padded", "capitalised")
+
+
+def stop_word_audit(current: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """(word, source, n_listed, repeated, padded, capitalised, n_removed): each faulty stop-list value, with the tokens it removes from each source.
+
+    Every source has a row for every value, so the names of all sources join the list as one row.
+    """
+    faulty = faulty_stop_words(stopwords)
+    forms = bounded_broadcast(faulty.select("form").distinct(), STOP_LIST_LIMIT)
+    tokens = raw_tokens(current).select("source", fold("token").alias("form"))
+    removed = tokens.join(forms, "form", "left_semi").groupBy("source", "form").agg(F.count("*").alias("n_removed"))
+    sources = current.agg(F.collect_set("source").alias("sources"))
+    rows = faulty.crossJoin(F.broadcast(sources)).withColumn("source", F.explode("sources")).join(removed, ["source", "form"], "left")
+    return rows.select("word", "source", "n_listed", "repeated", "padded", "capitalised", F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
 
 
 def raw_tokens(current: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import collocations, corpus, documents, lines
+from cinelytics.functions.text import is_word
+from cinelytics.operators import collocations, corpus, documents, lines, topics
 from cinelytics.session import materialize, new_work_dir
 from cinelytics.sources.keyed_table import KeyedTable, replaced
 from cinelytics.sources.tables import read_table
@@ -106,6 +107,11 @@ def film_article_word_report(spark: SparkSession, root: str) -> DataFrame:
     return joined
 
 
+def stopword_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stop-list entries that are repeated, padded or capitalised, and how many tokens each removes per source."""
+    return corpus.stop_word_audit(current_lines(spark, root), stopwords(spark, root))
+
+
 def vocabulary_by_count(spark: SparkSession, root: str) -> DataFrame:
     """Every lower-cased non-stop word of all sources, ranked by descending count."""
     return corpus.vocabulary_ranking(corpus.kept_tokens(current_lines(spark, root), stopwords(spark, root)))
@@ -183,6 +189,20 @@ def article_keywords(spark: SparkSession, root: str) -> DataFrame:
     return documents.keywords(counts, corpus.stop_words(stopwords(spark, root)), n_docs)
 
 
+def article_topics(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, topic, share, words): the share of each of ten themes in every article, and the theme's ten heaviest words.
+
+    Articles that hold nothing but stop words and punctuation have no rows. The words' weights are written as a table of their own.
+    """
+    counts = documents.word_counts(current_lines(spark, root))
+    n_docs = counts.select("doc_id").distinct().count()
+    words = counts.where(is_word("word")).join(corpus.stop_words(stopwords(spark, root)), "word", "left_anti")
+    found = topics.find_topics(materialize(words, spark, "topic-words"), n_docs)
+    weights = materialize(found.words, spark, "topics")
+    named = weights.groupBy("topic").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda w: w["word"]), ", ").alias("words"))
+    return found.shares.join(named, "topic").select("doc_id", "topic", "share", "words")
+
+
 def modal_verb_report(spark: SparkSession, root: str) -> DataFrame:
     """Share of each modal verb among an article's tokens, with the most and least used."""
     return documents.term_share_report(current_lines(spark, root), MODAL_VERBS)
@@ -371,6 +391,20 @@ SELECT doc_id,
 FROM c
 """
 
+STOPWORD_AUDIT_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+entries AS (SELECT word, regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS bare, count(*) AS n_listed FROM stopwords GROUP BY word),
+judged AS (
+  SELECT word, lower(bare) AS form, n_listed, sum(n_listed) OVER (PARTITION BY lower(bare)) > 1 AS repeated, word <> bare AS padded,
+         word <> lower(word) AS capitalised
+  FROM entries
+),
+counts AS (SELECT source, lower(token) AS form, count(*) AS n FROM space_tok GROUP BY source, lower(token))
+SELECT word, source, n_listed::BIGINT AS n_listed, repeated, padded, capitalised, coalesce(n, 0)::BIGINT AS n_removed
+FROM judged CROSS JOIN (SELECT DISTINCT source FROM cur) LEFT JOIN counts USING (source, form)
+WHERE repeated OR padded OR capitalised
+"""
+
 CORPUS_TERM_SHARES_BY_SOURCE_SQL = f"""
 WITH {CURRENT_LINES_CTE},
 tok AS (SELECT source, regexp_extract_all(lower(line), '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\\p{{N}}_\\s]+') AS toks FROM cur),
