@@ -9,6 +9,9 @@ from cinelytics.functions.text import fold, is_word, word_tokens
 from cinelytics.operators.ordering import prefix_offsets
 from cinelytics.session import materialize
 
+#: Tasks that the word pairs of one article are spread over when they meet its source.
+ARTICLE_PARTS = 16
+
 
 def neighbouring_tokens(lines: DataFrame) -> DataFrame:
     """(doc_id, word_1, word_2): each lower-cased token of an article with the next one, across line ends too.
@@ -38,7 +41,9 @@ def word_pair_counts(lines: DataFrame, stops: DataFrame) -> DataFrame:
     counts = pairs.groupBy("doc_id", "word_1", "word_2").agg(F.count("*").alias("n"))
     for word in ("word_1", "word_2"):
         counts = counts.join(stops.select(F.col("word").alias(word)), word, "left_anti")
-    return counts.join(sources, "doc_id").groupBy("source", "word_1", "word_2").agg(F.sum("n").alias("n"))
+    sources = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ARTICLE_PARTS - 1))))
+    counts = counts.withColumn("part", F.pmod(F.hash("word_1", "word_2"), F.lit(ARTICLE_PARTS)))
+    return counts.join(sources, ["doc_id", "part"]).groupBy("source", "word_1", "word_2").agg(F.sum("n").alias("n"))
 
 
 def association(n: Column, a: Column, b: Column, total: Column) -> Column:
