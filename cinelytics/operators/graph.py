@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.text import fold
-from cinelytics.operators.joins import unmatched
+from cinelytics.operators.joins import grown, unmatched
 
 NODE_COLUMNS = ["label", "name", "title", "year"]
 EDGE_COLUMNS = ["type", "person", "title", "year", "role"]
@@ -48,7 +48,7 @@ def nodes_table(films: DataFrame, people: DataFrame) -> DataFrame:
 
 def nodes_of(nodes: DataFrame, label: str) -> DataFrame:
     cols = ["title", "year"] if label == "Movie" else ["name"]
-    return nodes.where(F.col("label") == label).select(*cols)
+    return grown(nodes.where(F.col("label") == label).select(*cols))
 
 
 @dataclass
@@ -134,8 +134,8 @@ def _resolved(values: DataFrame, known: DataFrame, out_col: str) -> DataFrame:
     names = known.where(F.col(name).isNotNull()).distinct()
     exact = names.withColumn("_exact", F.col(name))
     alike = names.groupBy(plain).agg(F.min(name).alias("_alike"), F.count("*").alias("_n")).where("_n = 1")
-    found = values.distinct().join(exact, name, "left").select(name, "_exact", plain).join(alike, "_plain", "left")
-    return found.select(name, F.coalesce("_exact", "_alike").alias(out_col)).where(F.col(out_col).isNotNull())
+    found = values.distinct().join(grown(exact), name, "left").select(name, "_exact", plain).join(grown(alike), "_plain", "left")
+    return grown(found.select(name, F.coalesce("_exact", "_alike").alias(out_col)).where(F.col(out_col).isNotNull()))
 
 
 def credit_repairs(credits: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def repaired_edges(repairs: DataFrame, acts_in: DataFrame, director_of: DataFram
     rows = rows.unionByName(director_of.select(F.lit("DIRECTOR_OF").alias("_type"), F.col("name").alias("_name"), F.col("title").alias("_title"),
                                                F.col("year").alias("_year"), F.lit(None).cast("string").alias("role")))
     same = (F.col("type") == F.col("_type")) & (F.col("name") == F.col("_name")) & (F.col("title") == F.col("_title")) & F.col("year").eqNullSafe(F.col("_year"))
-    return rows.join(repairs, same).select("type", "person", F.col("film_title").alias("title"), F.col("film_year").alias("year"), "role")
+    return rows.join(grown(repairs), same).select("type", "person", F.col("film_title").alias("title"), F.col("film_year").alias("year"), "role")
 
 
 def _on_films(df: DataFrame, films: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``bounded_broadcast`` broadcasts a side only after counting it: a side that is small by
 its nature (a stop list, a dictionary) is checked, and one that turns out larger is left
-to the planner, which then picks a shuffled join. ``unmatched`` is an anti join on several keys.
+to the planner, which then picks a shuffled join. ``grown`` keeps a side that grows with the
+data from being broadcast. ``unmatched`` is an anti join on several keys.
 """
 
 from __future__ import annotations
@@ -17,6 +18,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def grown(df: DataFrame) -> DataFrame:
+    """``df`` for joins that shuffle both sides.
+
+    A broadcast passes through the driver whole, and is chosen by the size of compressed files, which is far below that of
+    the rows.
+    """
+    return df.hint("merge")
+
+
 def unmatched(rows: DataFrame, **references: DataFrame) -> DataFrame:
     """Rows that lack a match in at least one reference.
 
@@ -25,6 +35,6 @@ def unmatched(rows: DataFrame, **references: DataFrame) -> DataFrame:
     """
     found = rows
     for name, reference in references.items():
-        known = reference.distinct().withColumn(name, F.lit(False))
+        known = grown(reference.distinct().withColumn(name, F.lit(False)))
         found = found.join(known, reference.columns, "left").withColumn(name, F.col(name).isNull())
     return found.where(" OR ".join(references)).select(*rows.columns, *references)

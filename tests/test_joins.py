@@ -11,3 +11,10 @@ def test_missing_keys_are_named(spark):
     assert found.columns == ["name", "year", "more", "no_name", "no_year"]
     assert sorted(map(tuple, found.collect()), key=str) == sorted([
         ("a", 2, "x", False, True), ("c", None, "y", True, True), (None, 1, "z", True, True), ("b", 9, "z", False, True), ("b", 9, "z", False, True)], key=str)
+
+
+def test_growing_sides_are_not_broadcast(spark):
+    names = spark.createDataFrame([("a",), ("b",)], "name string")
+    found = unmatched(spark.createDataFrame([("a",), ("c",)], "name string"), missing=names)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("c", True)]
