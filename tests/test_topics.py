@@ -24,3 +24,9 @@ def test_every_article_has_a_share_of_every_theme(spark, sf001):
     n_docs = text.article_lines(spark, sf001).where("trim(line) <> ''").select("doc_id").distinct().count()
     assert len(rows) == 10 * n_docs and (rows.groupby("doc_id")["share"].sum().round(6).isin([0, 1])).all()
     assert rows.groupby("topic")["words"].nunique().eq(1).all()
+
+
+def test_articles_without_known_words_are_not_filled(spark):
+    counts = spark.createDataFrame([(1, "lens", 2), (2, "alone", 1)], "doc_id long, word string, n long")
+    words = spark.createDataFrame([("lens", 0)], "word string, place int")
+    assert {r.doc_id: r.filled for r in topics.word_vectors(counts, words, 1).collect()} == {1: True, 2: False}
