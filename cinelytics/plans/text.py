@@ -156,7 +156,7 @@ def update_documents(spark: SparkSession, deliveries: DataFrame, target: str) ->
     stored = KeyedTable(spark, f"{target}/lines", LINE_COLUMNS, part_by=["doc_id"])
     stored.merge(deliveries, newest_lines)
     articles = lines.assemble_documents(stored.read(stored.parts_of(deliveries)))
-    document_table(spark, target).merge(articles, lambda rows, new: replaced(rows, new, ["doc_id"]))
+    document_table(spark, target).merge(articles, lambda rows, new: replaced(rows, new, ["doc_id"]), keep=False)
 
 
 def document_assembly(spark: SparkSession, root: str) -> DataFrame:

@@ -64,20 +64,26 @@ class KeyedTable:
         """The parts to which ``rows`` belong."""
         return {r["part"] for r in rows.select(self.part().alias("part")).distinct().collect()}
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None,
+              keep: bool = True) -> None:
         """Rewrites the parts of ``changes`` as ``combine(their rows, changes)``, which must give one row per key.
 
+        The changes are kept in memory meanwhile, or else computed again for each use. That suits rows with very long
+        values, if their keys can be found without these: memory holds such a value several times over.
+
         ``batch`` names the changes. If the last merge had the same name, nothing happens, so a stream may repeat
         the batch at which it was stopped.
         """
         if batch is not None and batch == self.batch:
             return
-        changes = changes.persist()
+        if keep:
+            changes = changes.persist()
         touched = self.parts_of(changes)
         if touched:
             rows = combine(self.read(touched), changes).withColumn("part", self.part())
             rows.hint("rebalance", F.col("part")).write.partitionBy("part").mode("overwrite").parquet(f"{self.path}/rows/version={self.version + 1}")
-        changes.unpersist()
+        if keep:
+            changes.unpersist()
         self._switch(touched, batch)
 
     def _switch(self, touched: set[int], batch: str | None) -> None:

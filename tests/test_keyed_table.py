@@ -110,6 +110,16 @@ def test_articles_are_replaced_when_lines_arrive(spark):
     assert found == {1: ("a\nb\nC", 3, 3), 2: ("x", 1, 5), 3: ("", 1, 1)}
 
 
+def test_assembled_articles_are_not_kept_in_memory(spark, monkeypatch):
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or persist(self, *args))
+    target = new_work_dir(spark, "articles")
+    text.update_documents(spark, spark.createDataFrame([_delivery(1, n, "a" * n, 1) for n in range(3)], streaming.LINE_COLUMNS), target)
+    assert text.document_table(spark, target).read().first()["text"] == "\na\naa"
+    assert kept and not any("text" in columns for columns in kept)
+
+
 def test_word_count_changes_follow_revisions(spark):
     rows = spark.createDataFrame([_delivery(1, 1, "a b", 2), _delivery(1, 2, "c", 2)], streaming.LINE_COLUMNS)
     deliveries = spark.createDataFrame([_delivery(1, 1, "A d", 3), _delivery(1, 2, "older", 1), _delivery(1, 3, "new the", 1), _delivery(1, 3, "new the", 1)], streaming.LINE_COLUMNS)
