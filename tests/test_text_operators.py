@@ -174,6 +174,15 @@ def test_term_shares_round_half_away_from_zero_and_pick_earlier_term(spark):
     assert documents.term_share_report(lines.current_lines(half), ["can"]).first().can == 12.5
 
 
+def test_term_totals_split_each_line_once(spark):
+    rows = [(1, "a", "May, may; WİLL maybe"), (1, "a", None), (2, "b", None), (3, None, "might"), (3, None, " ")]
+    current = spark.createDataFrame(rows, "doc_id long, source string, line string")
+    shares = documents.term_shares(current, ["may", "will", "might"], "source")
+    assert {tuple(r) for r in shares.collect()} == {("a", 6, 33.33, 16.67, 0.0), ("b", None, None, None, None), (None, 1, 0.0, 0.0, 100.0)}
+    for found in (shares, documents.term_share_report(current, ["may", "will", "might"])):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
 def test_document_assembly_joins_lines_in_order_with_blocks(spark):
     d = _deliveries(spark, [(1, n, "wiki" if n > 1 else "blog", f"line {n}", T0) for n in range(1, 60)])
     doc = lines.assemble_documents(lines.current_lines(d), block_size=7).first()
