word_collocations: read the word pairs once for all word totals, number lines once

Symptom: On 912,000 article lines the query read 19.7 million stored rows and took 1,890 CPU seconds per GB.
Evidence: It scanned its 3.4 million stored pairs four times, numbered the lines twice to join them to themselves, and split every line four times, twice of them only to drop blank lines.
Fix: One scan of the pairs gives a small table of how many pairs each word starts and ends; lines are numbered once and split twice.
Effect: at 1 GB of input CPU 1853 -> 1059 s, shuffle 6.22 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.99 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 7672 -> 4770 s, shuffle 37.62 -> 35.98 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 18.06 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 672 -> 605 MB; with hot keys, at 1 GB of input CPU 1540 -> 1242 s, shuffle 6.22 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.99 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -19,16 +19,18 @@ def neighbouring_tokens(lines: DataFrame) -> DataFrame:
     Pairs within a line come from the line alone. For the others, lines that hold tokens are numbered, and the last
     token of each meets the first of the next; only these two tokens of a line are shuffled.
     """
-    tokens = F.transform(word_tokens("line"), lambda t: fold(t))
-    pair = F.zip_with(F.slice("t", 1, F.size("t") - 1), F.slice("t", 2, F.size("t") - 1), lambda a, b: F.struct(a.alias("word_1"), b.alias("word_2")))
-    split = lines.select("doc_id", "line_no", tokens.alias("t")).where(F.size("t") > 0)
-    within = split.select("doc_id", F.inline(pair))
+    split = lines.select("doc_id", "line_no", word_tokens("line").alias("t"))
+    ends = split.select("doc_id", "line_no", fold(F.get("t", F.lit(0))).alias("head"), fold(F.get("t", F.size("t") - 1)).alias("tail"), F.lit(1).alias("one"))
+    # Blank lines are dropped from the stored table, as a filter before it would split every line once more.
+    ends = materialize(ends, lines.sparkSession, "line-ends").where("head IS NOT NULL")
+    placed = prefix_offsets(ends, "line_no", "one", "place", segment_cols=("doc_id",))
+    meeting = placed.selectExpr("doc_id", "stack(2, place, tail, NULL, place - 1, NULL, head) AS (place, word_1, word_2)")
+    across = meeting.groupBy("doc_id", "place").agg(F.max("word_1").alias("word_1"), F.max("word_2").alias("word_2"))
 
-    ends = split.select("doc_id", "line_no", F.element_at("t", 1).alias("head"), F.element_at("t", -1).alias("tail"), F.lit(1).alias("one"))
-    placed = prefix_offsets(materialize(ends, lines.sparkSession, "line-ends"), "line_no", "one", "place", segment_cols=("doc_id",))
-    after = placed.select("doc_id", (F.col("place") - 1).alias("place"), F.col("head").alias("word_2"))
-    across = placed.select("doc_id", "place", F.col("tail").alias("word_1")).join(after, ["doc_id", "place"]).select("doc_id", "word_1", "word_2")
-    return within.unionByName(across)
+    folded = split.select("doc_id", F.transform("t", lambda t: fold(t)).alias("t"))
+    others = F.greatest(F.size("t") - 1, F.lit(0))
+    within = folded.select("doc_id", F.inline(F.arrays_zip(F.slice("t", 1, others), F.slice("t", 2, others))).alias("word_1", "word_2"))
+    return within.unionByName(across.where("word_1 IS NOT NULL AND word_2 IS NOT NULL").drop("place"))
 
 
 def word_pair_counts(lines: DataFrame, stops: DataFrame) -> DataFrame:
@@ -64,10 +66,13 @@ def collocations(counts: DataFrame, k: int = 20) -> DataFrame:
     """(source, rank, word_1, word_2, n, score): the ``k`` most associated pairs of each source, ties in word order.
 
     ``counts`` is a stored table of ``word_pair_counts``. Pairs seen once, or no more often than by chance, are left out.
+    One scan of the pairs adds up how many of them each word starts and ends; the rest is read from that smaller table.
     """
-    starts = counts.groupBy("source", "word_1").agg(F.sum("n").alias("a"))
-    ends = counts.groupBy("source", "word_2").agg(F.sum("n").alias("b"))
-    totals = counts.groupBy("source").agg(F.sum("n").alias("total"))
+    sides = counts.selectExpr("source", "stack(2, word_1, n, 0L, word_2, 0L, n) AS (word, a, b)")
+    words = materialize(sides.groupBy("source", "word").agg(F.sum("a").alias("a"), F.sum("b").alias("b")), counts.sparkSession, "pair-words")
+    starts = words.select("source", F.col("word").alias("word_1"), "a")
+    ends = words.select("source", F.col("word").alias("word_2"), "b")
+    totals = words.groupBy("source").agg(F.sum("a").alias("total"))
     found = counts.where("n >= 2").join(starts, ["source", "word_1"]).join(ends, ["source", "word_2"]).join(totals, "source")
     above_chance = F.col("n").cast("double") * F.col("total") > F.col("a").cast("double") * F.col("b")
     scored = found.where(above_chance).withColumn("score", association(F.col("n"), F.col("a"), F.col("b"), F.col("total")))

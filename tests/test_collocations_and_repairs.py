@@ -1,11 +1,13 @@
 """Collocations, concept mentions and repaired credits on small rows made up for the tests."""
 
 import math
+import re
 
 import pytest
 
 from cinelytics.operators import collocations, graph, lexicon
 from cinelytics.plans import graph as graph_plans
+from cinelytics.session import materialize
 
 
 def test_neighbours_cross_line_ends_but_not_articles(spark):
@@ -17,6 +19,20 @@ def test_neighbours_cross_line_ends_but_not_articles(spark):
     assert list(map(tuple, collocations.word_pair_counts(rows, stops).collect())) == [("a", "red", "carpet", 2)]
 
 
+def test_neighbours_skip_missing_lines_and_split_text_once(spark):
+    lines = [(1, 1, "Dark"), (1, 2, None), (1, 3, ""), (1, 20000, "NİGHT"), (1, 40000, "fell"), (None, 1, "a b"), (2, None, "c d"), (2, 1, "alone")]
+    found = collocations.neighbouring_tokens(spark.createDataFrame(lines, "doc_id long, line_no long, line string"))
+    assert {tuple(r) for r in found.collect()} == {(1, "dark", "night"), (1, "night", "fell"), (None, "a", "b"), (2, "c", "d")}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
+def test_scores_come_from_the_words_without_more_scans_of_the_pairs(spark):
+    rows = [("a", "x", "y", 3), ("a", "y", "z", 1), (None, "x", "y", 5)]
+    found = collocations.collocations(materialize(spark.createDataFrame(rows, "source string, word_1 string, word_2 string, n long"), spark, "pairs"))
+    assert [(r.source, r.word_1, r.word_2, r.n) for r in found.collect()] == [("a", "x", "y", 3)]
+    assert len(re.findall(r"Relation \[source#\d+,word_1#", found._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
 def test_best_pairs_leave_out_chance_and_single_pairs(spark):
     counts = [("a", "new", "york", 50), ("a", "new", "film", 5), ("a", "old", "film", 40), ("a", "one", "off", 1), ("b", "x", "y", 3)]
     rows = collocations.collocations(spark.createDataFrame(counts, "source string, word_1 string, word_2 string, n long"), k=2).collect()
