@@ -183,6 +183,13 @@ def test_term_totals_split_each_line_once(spark):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
 
 
+def test_term_share_report_keeps_articles_without_text_and_counts_both_cases(spark):
+    rows = [(1, "MAY may, WİLL"), (1, None), (2, None), (3, ""), (3, "maybe"), (None, "will")]
+    found = documents.term_share_report(spark.createDataFrame(rows, "doc_id long, line string"), ["may", "will"])
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 50.0, 25.0, "may", "will"), (2, None, None, None, None), (3, 0.0, 0.0, None, "may"), (None, 0.0, 100.0, "will", "may")}
+
+
 def test_document_assembly_joins_lines_in_order_with_blocks(spark):
     d = _deliveries(spark, [(1, n, "wiki" if n > 1 else "blog", f"line {n}", T0) for n in range(1, 60)])
     doc = lines.assemble_documents(lines.current_lines(d), block_size=7).first()
